@@ -7,10 +7,16 @@ tables it needs and returns the job's result as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobspark.operators import analytics, cleaning, enrichment, feeds, validation
+from jobspark.operators import (
+    analytics, batches, cleaning, discovery, enrichment, feeds, groups, links, requests, state, validation,
+)
 from jobspark.plans import postings as P
+from jobspark.session import scratch_path
+from jobspark.sources import sinks
 from jobspark.sources import tables as T
+from jobspark.streaming import pipelines
 
 AS_OF = P.AS_OF
 
@@ -228,3 +234,326 @@ def run_health_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_postings_by_day(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_distinct_postings_by_day(feeds.raw_records(T.responses(spark, root)))
+
+
+# ------------------------------------------------------------ requests
+
+def board_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.board_requests(T.boards(spark, root))
+
+
+def next_page_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.next_page_requests(T.responses(spark, root))
+
+
+def detail_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.detail_requests(T.responses(spark, root))
+
+
+def board_job_counts(spark: SparkSession, root: str) -> DataFrame:
+    return requests.board_job_counts(T.responses(spark, root))
+
+
+# ------------------------------------------------------------------ links
+
+def classify_links(spark: SparkSession, root: str) -> DataFrame:
+    return links.classify_links(T.probes(spark, root))
+
+
+def audit_links(spark: SparkSession, root: str) -> DataFrame:
+    return links.audit_links(T.probes(spark, root))
+
+
+def active_postings(spark: SparkSession, root: str) -> DataFrame:
+    return links.active_postings(T.state(spark, root))
+
+
+def audit_active_links(spark: SparkSession, root: str) -> DataFrame:
+    return links.audit_active_links(T.state(spark, root), T.probes(spark, root), T.runs(spark, root))
+
+
+def link_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    return links.link_health_summary(audit_active_links(spark, root))
+
+
+def link_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    return links.link_failure_report(audit_active_links(spark, root), T.state(spark, root))
+
+
+def deactivate_postings(spark: SparkSession, root: str) -> DataFrame:
+    return links.deactivate_postings(T.state(spark, root), audit_active_links(spark, root))
+
+
+# ---------------------------------------------------------------- batches
+
+def _marked(spark: SparkSession, root: str) -> DataFrame:
+    validated = P.validated_postings(T.responses(spark, root))
+    verdicts = links.latest_link_verdicts(T.probes(spark, root))
+    return state.mark_for_state(validated, verdicts)
+
+
+def _metrics(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validation_metrics(P.validated_postings(T.responses(spark, root)))
+
+
+def mark_dead_postings(spark: SparkSession, root: str) -> DataFrame:
+    return _marked(spark, root).select(
+        "response_id", "record_pos", "run_id", "source", "company_slug", "source_job_id", "verdict", "is_dead"
+    )
+
+
+def company_batches(spark: SparkSession, root: str) -> DataFrame:
+    return batches.company_batches(_marked(spark, root), _metrics(spark, root))
+
+
+def split_batches(spark: SparkSession, root: str) -> DataFrame:
+    return batches.split_batches(_marked(spark, root), _metrics(spark, root), max_rows=500, max_depth=2)
+
+
+def _enriched_marked(spark: SparkSession, root: str) -> DataFrame:
+    enriched = P.enriched_postings(T.responses(spark, root), T.boards(spark, root))
+    return batches.mark_dead_postings(enriched, links.latest_link_verdicts(T.probes(spark, root)))
+
+
+def deliver_company_batches(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write one gzipped delivery document per company piece and return the pieces written."""
+    docs = batches.delivery_documents(
+        _enriched_marked(spark, root), _metrics(spark, root), enrichment.ENRICHED_COLUMNS, 500, 2
+    )
+    out_path = out_path or scratch_path(spark, "deliveries")
+    batches.write_batches(docs, out_path)
+    written = spark.read.json(out_path)
+    return written.select(
+        "source", "company_slug", F.col("run_id").cast("bigint").alias("run_id"), F.col("piece").cast("int").alias("piece"),
+        F.col("job_count").cast("int").alias("job_count"), F.col("dead_ids").cast("array<string>").alias("dead_ids"),
+        F.col("validation_failures").cast("bigint").alias("validation_failures"),
+        F.col("validation_warnings").cast("bigint").alias("validation_warnings"),
+        F.col("partial").cast("int").alias("partial"),
+    )
+
+
+def write_batches(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write every company batch as gzipped JSON partitioned by source; returns what was written."""
+    docs = batches.delivery_documents(
+        _enriched_marked(spark, root), _metrics(spark, root), enrichment.ENRICHED_COLUMNS, 500, 2
+    )
+    out_path = out_path or scratch_path(spark, "batches")
+    batches.write_batches(docs, out_path)
+    return spark.read.json(out_path)
+
+
+def export_postings_jsonl(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Overwrite a JSON Lines export of every enriched posting, nulls and non-ASCII text kept."""
+    enriched = P.enriched_postings(T.responses(spark, root), T.boards(spark, root))
+    out_path = out_path or scratch_path(spark, "export")
+    sinks.write_postings_jsonl(enriched.select("run_id", *enrichment.ENRICHED_COLUMNS), out_path)
+    return spark.read.json(out_path)
+
+
+# ------------------------------------------------------------------ state
+
+def first_run(spark: SparkSession, root: str) -> int:
+    """The first crawl run with valid postings that applying the markers in order would apply."""
+    plan = state.run_plan(T.runs(spark, root), T.state(spark, root))
+    with_postings = _marked(spark, root).select("run_id").distinct()
+    row = plan.join(with_postings, "run_id", "left_semi").orderBy("seq").select("run_id").first()
+    return int(row["run_id"]) if row else -1
+
+
+def _single_run(spark: SparkSession, root: str, run_id: int | None = None):
+    run_id = first_run(spark, root) if run_id is None else run_id
+    r = T.responses(spark, root)
+    marked = _marked(spark, root)
+    complete = state.complete_companies(marked, r)
+    return run_id, marked, complete
+
+
+def upsert_postings(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+    run_id, marked, _ = _single_run(spark, root, run_id)
+    return state.upsert_postings(T.state(spark, root), marked, run_id)
+
+
+def expire_dead_postings(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+    run_id, marked, _ = _single_run(spark, root, run_id)
+    return state.expire_dead_postings(T.state(spark, root), marked, run_id)
+
+
+def sweep_stale_postings(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+    run_id, marked, complete = _single_run(spark, root, run_id)
+    return state.sweep_stale_postings(T.state(spark, root), marked, complete, run_id)
+
+
+def _apply_one(spark: SparkSession, root: str, run_id: int | None = None):
+    run_id, marked, complete = _single_run(spark, root, run_id)
+    st = T.state(spark, root)
+    plan = state.run_plan(T.runs(spark, root), st, run_id=run_id)
+    return run_id, marked, state.apply_runs(st, marked, complete, plan)
+
+
+def ingest_run_to_state(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+    _, _, folded = _apply_one(spark, root, run_id)
+    return state.final_state(folded)
+
+
+def ingest_totals(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+    run_id, marked, folded = _apply_one(spark, root, run_id)
+    companies = marked.filter(F.col("run_id") == run_id).select("source", "company_slug").distinct()
+    return state.ingest_totals(state.actions(folded), companies, run_id)
+
+
+def ingest_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every run-complete marker applied in order to the stored table, as one batch job."""
+    st = T.state(spark, root)
+    marked = _marked(spark, root)
+    complete = state.complete_companies(marked, T.responses(spark, root))
+    plan = state.run_plan(T.runs(spark, root), st)
+    return state.final_state(state.apply_runs(st, marked, complete, plan))
+
+
+# -------------------------------------------------------------- discovery
+
+ORIGIN = "github-auto"
+
+
+def read_sources(spark: SparkSession, root: str, source_type: str | None = None) -> DataFrame:
+    return requests.read_sources(T.boards(spark, root), source_type)
+
+
+def read_seed_urls(spark: SparkSession, root: str) -> DataFrame:
+    return discovery.read_seed_urls(T.seed_lines(spark, root))
+
+
+def read_link_lists(spark: SparkSession, root: str) -> DataFrame:
+    return discovery.read_link_lists(T.link_lists(spark, root))
+
+
+def extract_board_links(spark: SparkSession, root: str) -> DataFrame:
+    return discovery.extract_board_links(T.link_lists(spark, root))
+
+
+def classify_board_links(spark: SparkSession, root: str) -> DataFrame:
+    cl = discovery.classify_board_links(extract_board_links(spark, root))
+    return cl.select("list_id", "url_pos", "source_type", "company_slug", "base_url", "original_url")
+
+
+def _boards_found(spark: SparkSession, root: str) -> DataFrame:
+    return discovery.dedupe_boards(discovery.classify_board_links(extract_board_links(spark, root)))
+
+
+def dedupe_boards(spark: SparkSession, root: str) -> DataFrame:
+    return _boards_found(spark, root).select("source_type", "company_slug", "base_url", "original_url", "list_id")
+
+
+def validate_boards(spark: SparkSession, root: str) -> DataFrame:
+    return discovery.validate_boards(_boards_found(spark, root), T.responses(spark, root))
+
+
+def register_boards(spark: SparkSession, root: str) -> DataFrame:
+    found = _boards_found(spark, root)
+    valid = discovery.validate_boards(found, T.responses(spark, root)).filter(F.col("valid")).select(
+        "source_type", "company_slug"
+    )
+    candidates = found.join(valid, ["source_type", "company_slug"], "left_semi")
+    return discovery.register_boards(candidates, requests.read_sources(T.boards(spark, root)), ORIGIN)
+
+
+def activate_boards(spark: SparkSession, root: str) -> DataFrame:
+    return discovery.activate_boards(requests.read_sources(T.boards(spark, root)), register_boards(spark, root))
+
+
+def discovery_funnel(spark: SparkSession, root: str) -> DataFrame:
+    lists = T.link_lists(spark, root)
+    urls = discovery.extract_board_links(lists)
+    classified = discovery.classify_board_links(urls)
+    found = discovery.dedupe_boards(classified)
+    validated = discovery.validate_boards(found, T.responses(spark, root))
+    return discovery.discovery_funnel(lists, urls, classified, found, validated, register_boards(spark, root))
+
+
+def discover_boards_weekly(spark: SparkSession, root: str) -> DataFrame:
+    found = _boards_found(spark, root)
+    validated = discovery.validate_boards(found, T.responses(spark, root))
+    return discovery.discovery_report(found, validated, requests.read_sources(T.boards(spark, root)), ORIGIN)
+
+
+def seed_boards_from_file(spark: SparkSession, root: str) -> DataFrame:
+    urls = discovery.read_seed_urls(T.seed_lines(spark, root))
+    return discovery.seed_counts(urls, T.boards(spark, root))
+
+
+def write_seed_urls(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the discovered boards as a seed file and return the file read back, numbered."""
+    lines = discovery.seed_file_lines(_boards_found(spark, root), ORIGIN)
+    out_path = out_path or scratch_path(spark, "seeds")
+    discovery.write_seed_file(lines, out_path)
+    back = spark.read.text(out_path).withColumnRenamed("value", "line")
+    from jobspark.functions.frames import global_row_number
+    return global_row_number(back.withColumn("_i", F.monotonically_increasing_id()), ["_i"], "line_no").select(
+        "line_no", "line"
+    )
+
+
+def snapshot_sources(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Snapshot all registry rows into one dataset and count boards per source type."""
+    b = T.boards(spark, root)
+    counts = discovery.snapshot_counts(b)
+    if requests.read_sources(b).isEmpty():
+        raise ValueError("refusing to write an empty source snapshot")
+    out_path = out_path or scratch_path(spark, "sources")
+    requests.read_sources(b).write.mode("overwrite").json(out_path)
+    return counts
+
+
+def board_company_groups(spark: SparkSession, root: str) -> DataFrame:
+    return groups.board_company_groups(T.boards(spark, root))
+
+
+# -------------------------------------------------------------- streaming
+
+def landed_postings_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "landed")
+    path = T.table_path(root, "api_responses")
+    pipelines.landed_postings_stream(spark, path, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out/accepted").select(*pipelines.LANDED_COLUMNS)
+
+
+def link_verdicts_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "verdicts")
+    pipelines.link_verdicts_stream(spark, T.table_path(root, "link_probes"), f"{base}/out", f"{base}/checkpoint")
+    return pipelines.read_link_verdicts(spark, f"{base}/out").select("run_id", "url", "verdict", "probe_id")
+
+
+def ingest_runs_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "ingest")
+    pipelines.ingest_runs_stream(
+        spark, T.table_path(root, "crawl_runs"), T.responses(spark, root), T.probes(spark, root),
+        T.state(spark, root), f"{base}/out", f"{base}/checkpoint",
+    )
+    return pipelines.read_state(spark, f"{base}/out")
+
+
+# ------------------------------------------------------------- whole runs
+
+def crawl_source_run(spark: SparkSession, root: str, source_type: str = "greenhouse", run_id: int | None = None,
+                     out_path: str | None = None) -> DataFrame:
+    """One source's crawl run end to end: enriched, exported, delivered and applied to the table."""
+    out_path = out_path or scratch_path(spark, "crawl")
+    runs_df = T.runs(spark, root).filter((F.col("job") == "crawl") & (F.col("source_type") == source_type))
+    if run_id is None:
+        plan = state.run_plan(runs_df, T.state(spark, root))
+        row = plan.orderBy("seq").select("run_id").first()
+        run_id = int(row["run_id"]) if row else -1
+    r = T.responses(spark, root).filter((F.col("run_id") == run_id) & (F.col("source_type") == source_type))
+    enriched = P.enriched_postings(r, T.boards(spark, root))
+    sinks.write_postings_jsonl(enriched.select("run_id", *enrichment.ENRICHED_COLUMNS), f"{out_path}/export")
+    verdicts = links.latest_link_verdicts(T.probes(spark, root).filter(F.col("run_id") == run_id))
+    marked_enriched = batches.mark_dead_postings(enriched, verdicts)
+    metrics = validation.validation_metrics(P.validated_postings(r))
+    docs = batches.delivery_documents(marked_enriched, metrics, enrichment.ENRICHED_COLUMNS, 500, 2)
+    batches.write_batches(docs, f"{out_path}/batches")
+    marked = state.mark_for_state(P.validated_postings(r), verdicts)
+    st = T.state(spark, root)
+    plan = state.run_plan(runs_df.filter(F.col("run_id") == run_id), st)
+    new_state = state.final_state(state.apply_runs(st, marked, state.complete_companies(marked, r), plan))
+    new_state.write.mode("overwrite").parquet(f"{out_path}/state")
+    return spark.read.parquet(f"{out_path}/state")
