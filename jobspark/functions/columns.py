@@ -177,3 +177,45 @@ def workplace_from(text: Column) -> Column:
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(col_or(ts)) / 86400).cast("int"))
+
+
+_QUANTIFIERS = "?*{"
+_META = set("()[]|.^$+?*{}")
+
+
+def required_literal(pattern: str) -> str:
+    """A lower-case literal that every match of ``pattern`` must contain ('' if none is found).
+
+    Reads the pattern's leading run of plain characters (after a word
+    boundary), stopping at the first group, class or quantified character, so
+    ``contains`` on it is a safe, cheap test before the regular expression.
+    """
+    p = pattern
+    if p.startswith(r"\b"):
+        p = p[2:]
+    out, i = [], 0
+    while i < len(p):
+        ch = p[i]
+        if ch == "\\" and i + 1 < len(p):
+            nxt = p[i + 1]
+            if nxt.isalnum():
+                break
+            lit, step = nxt, 2
+        elif ch in _META:
+            if ch in "+":
+                lit, step = None, 0
+            break
+        else:
+            lit, step = ch, 1
+        if i + step < len(p) and p[i + step] in _QUANTIFIERS:
+            break
+        out.append(lit)
+        i += step
+    return "".join(out).lower()
+
+
+def guarded_rlike(text: Column, pattern: str, prefix: str = CI) -> Column:
+    """``rlike`` that first checks the pattern's required literal with ``contains``."""
+    lit = required_literal(pattern)
+    test = text.rlike(prefix + pattern)
+    return (text.contains(lit) & test) if lit else test

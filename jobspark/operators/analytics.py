@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 from jobspark.functions.columns import has_text, utc_date
 
 
+def explode_skills(df: DataFrame, *keep) -> DataFrame:
+    """One row per (posting, skill).
+
+    ``explode_outer`` plus a filter on the generated column keeps Catalyst
+    from inferring a ``size(skills) > 0`` filter below the explode, which
+    would evaluate every skill pattern a second time.
+    """
+    return df.select(*keep, F.explode_outer("skills").alias("skill")).filter(F.col("skill").isNotNull())
+
+
 def skills_by_seniority(current: DataFrame) -> DataFrame:
     """Distinct current postings per seniority and skill."""
     return (
-        current.select("seniority", F.explode("skills").alias("skill"))
+        explode_skills(current, "seniority")
         .groupBy("seniority", "skill")
         .agg(F.count(F.lit(1)).alias("postings"))
     )
@@ -33,8 +43,7 @@ def iso_week_start(ts: str) -> F.Column:
 def skill_demand_by_week(current: DataFrame) -> DataFrame:
     """Current postings per skill by the ISO week of their posting date."""
     return (
-        current.filter(F.col("posted_at").isNotNull())
-        .select(iso_week_start("posted_at").alias("week_start"), F.explode("skills").alias("skill"))
+        explode_skills(current.filter(F.col("posted_at").isNotNull()), iso_week_start("posted_at").alias("week_start"))
         .groupBy("week_start", "skill")
         .agg(F.count(F.lit(1)).alias("postings"))
     )
@@ -143,7 +152,7 @@ def posting_churn_by_run(records: DataFrame) -> DataFrame:
 def run_health_by_source(runs: DataFrame, responses: DataFrame, bad: DataFrame, records: DataFrame) -> DataFrame:
     """Per crawl run: responses landed, bad and late, boards seen and postings produced."""
     crawl = runs.filter(F.col("job") == "crawl").select("run_id", "source_type", "status", "finished_at")
-    resp = responses.select("response_id", "run_id", "company_slug", "fetched_at").dropDuplicates(["response_id"])
+    resp = responses.select("response_id", "run_id", "company_slug", "fetched_at").distinct()
     late = resp.join(crawl.select("run_id", "finished_at"), "run_id").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("fetched_at") > F.col("finished_at")).alias("late"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobspark.functions import rules
-from jobspark.functions.columns import CI, non_empty, strip
+from jobspark.functions.columns import CI, guarded_rlike, non_empty, required_literal, strip
 from jobspark.operators.validation import contains_any
 
 
@@ -35,7 +35,7 @@ def skills_in(haystack: Column, skills: list[tuple[str, list[str]]] | None = Non
     """Sorted, distinct display names of the skills whose patterns match the text."""
     found = []
     for name, patterns in skills or rules.SKILLS:
-        hit = reduce(lambda a, b: a | b, [haystack.rlike(CI + p) for p in patterns])
+        hit = reduce(lambda a, b: a | b, [guarded_rlike(haystack, p) for p in patterns])
         found.append(F.when(hit, F.lit(name)))
     return F.sort_array(F.array_distinct(F.array_compact(F.array(*found))))
 
@@ -161,9 +161,16 @@ def flag_remote(postings: DataFrame) -> DataFrame:
 def platform_counts_expr(text: Column, platforms: list[tuple[str, list[str]]] | None = None) -> Column:
     """Map of platform name to its number of mentions, positive counts only."""
     t = F.coalesce(text, F.lit(""))
+    low = F.lower(t)
     pairs = []
+
+    def count(p: str) -> Column:
+        lit = required_literal(p)
+        n = F.regexp_count(t, F.lit(CI + p))
+        return F.when(low.contains(lit), n).otherwise(F.lit(0)) if lit else n
+
     for name, patterns in platforms or rules.PLATFORMS:
-        total = reduce(lambda a, b: a + b, [F.regexp_count(t, F.lit(CI + p)) for p in patterns])
+        total = reduce(lambda a, b: a + b, [count(p) for p in patterns])
         pairs += [F.lit(name), total.cast("int")]
     return F.map_filter(F.create_map(*pairs), lambda k, v: v > 0)
 
@@ -217,7 +224,7 @@ def level_from_title(postings: DataFrame) -> DataFrame:
 
 def years_expr(text: Column) -> Column:
     """Struct of the least lower bound and the largest range upper bound of years asked."""
-    t = F.coalesce(text, F.lit(""))
+    t = F.when(F.lower(F.coalesce(text, F.lit(""))).contains("year"), text).otherwise(F.lit(""))
     rng = CI + rules.YEARS_RANGE
     lows = F.regexp_extract_all(t, F.lit(rng), 1)
     highs = F.regexp_extract_all(t, F.lit(rng), 2)

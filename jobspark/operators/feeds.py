@@ -46,13 +46,21 @@ RECORD_COLUMNS = [
 ]
 
 
+def landed_responses(responses: DataFrame) -> DataFrame:
+    """Successful listing and detail responses, one row per response_id.
+
+    Copies of a response are whole identical rows, so ``distinct`` removes
+    them with a hash aggregate (combined map-side) instead of the sort that a
+    ``first()``-based deduplication of long bodies would need.
+    """
+    return responses.filter(F.col("kind").isin("listing", "detail") & (F.col("status") == 200)).distinct()
+
+
 def landed(responses: DataFrame, source_type: str, kind: str = "listing") -> DataFrame:
     """Successful responses of one vendor and kind, one row per response_id, parsed."""
     return (
-        responses.filter(
-            (F.col("source_type") == source_type) & (F.col("kind") == kind) & (F.col("status") == 200)
-        )
-        .dropDuplicates(["response_id"])
+        landed_responses(responses)
+        .filter((F.col("source_type") == source_type) & (F.col("kind") == kind))
         .withColumn("doc", F.try_parse_json("body"))
     )
 
@@ -420,7 +428,7 @@ def all_postings(responses: DataFrame) -> DataFrame:
 
 def bad_responses(responses: DataFrame) -> DataFrame:
     """Listing and detail responses that yield no postings, each with one reason."""
-    r = responses.filter(F.col("kind").isin("listing", "detail")).dropDuplicates(["response_id"])
+    r = responses.filter(F.col("kind").isin("listing", "detail")).distinct()
     ok = F.col("status") == 200
     r = r.withColumn("doc", F.when(ok, F.try_parse_json("body")))
     r = r.withColumn("root", json_root(F.col("body"), F.col("doc")))

@@ -16,7 +16,7 @@ from jobspark.functions.columns import non_empty
 
 
 def _probes(probes: DataFrame) -> DataFrame:
-    return probes.dropDuplicates(["probe_id"])
+    return probes.distinct()
 
 
 def cautious_verdict() -> Column:

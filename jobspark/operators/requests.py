@@ -72,7 +72,7 @@ def _listing_pages(responses: DataFrame) -> DataFrame:
     pages = responses.filter(
         F.col("source_type").isin("workday", "smartrecruiters") & (F.col("kind") == "listing")
         & (F.col("status") == 200)
-    ).dropDuplicates(["response_id"])
+    ).distinct()
     return pages.withColumn("doc", F.try_parse_json("body")).filter(F.col("doc").isNotNull())
 
 
@@ -122,7 +122,9 @@ def detail_requests(responses: DataFrame) -> DataFrame:
 def board_job_counts(responses: DataFrame) -> DataFrame:
     """Jobs found per board and run beside the total the vendor declares."""
     board = ["run_id", "source_type", "company_slug"]
-    listing = responses.filter(F.col("kind") == "listing").dropDuplicates(["response_id"])
+    listing = responses.filter(F.col("kind") == "listing").select(
+        "response_id", "run_id", "source_type", "company_slug", "status"
+    ).distinct()
     pages = listing.groupBy(*board).agg(
         F.count_if(F.col("status") == 200).alias("pages"),
         F.count_if(F.col("status").isNull() | (F.col("status") != 200)).alias("failed_pages"),
