@@ -174,3 +174,25 @@ def deactivate_postings(state: DataFrame, audit: DataFrame) -> DataFrame:
         "id", (F.when(dead, F.lit(False)).otherwise(F.col("is_active"))).alias("is_active"),
         (was & dead).alias("deactivated"),
     )
+
+
+# What active_postings returns, as DuckDB SQL over the stored table.
+ACTIVE_POSTINGS_SQL = """
+SELECT id, source, company_slug, source_job_id, title, company, apply_url, dead_count
+FROM posting_state
+WHERE is_active
+"""
+
+# What classify_links returns, as DuckDB SQL over the probes table.
+CLASSIFY_LINKS_SQL = """
+SELECT DISTINCT probe_id, run_id, url,
+  CASE
+    WHEN url IS NULL OR url = '' THEN 'dead'
+    WHEN error_kind IS NOT NULL THEN 'unknown'
+    WHEN head_status IN (404, 410) THEN 'dead'
+    WHEN head_status = 403 THEN 'alive'
+    WHEN head_status = 405 THEN CASE WHEN get_status IN (404, 410) THEN 'dead' ELSE 'alive' END
+    ELSE 'alive'
+  END AS verdict
+FROM link_probes
+"""

@@ -149,3 +149,11 @@ def board_job_counts(responses: DataFrame) -> DataFrame:
         F.col("declared_total").cast("bigint").alias("declared_total"),
         F.col("pages").cast("bigint").alias("pages"), F.col("failed_pages").cast("bigint").alias("failed_pages"),
     )
+
+
+# What read_sources returns, as DuckDB SQL over the registry table.
+READ_SOURCES_SQL = """
+SELECT source_type, company_slug, company_name, base_url, category
+FROM ats_boards
+WHERE source_type IS NOT NULL AND source_type <> ''
+"""
