@@ -455,3 +455,148 @@ def bad_responses(responses: DataFrame) -> DataFrame:
     return r.select(
         "response_id", "run_id", "source_type", "company_slug", "kind", "status", reason.alias("reason")
     ).filter(F.col("reason").isNotNull())
+
+
+# What greenhouse_postings returns, as DuckDB SQL over the responses table.
+GREENHOUSE_POSTINGS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT response_id, run_id, company_slug, body FROM api_responses
+  WHERE source_type = 'greenhouse' AND kind = 'listing' AND status = 200 AND json_valid(body)
+    AND json_type(body) = 'OBJECT'
+),
+j AS (
+  SELECT response_id, run_id, company_slug, body,
+    unnest(range(CAST(coalesce(json_array_length(body, '$.jobs'), 0) AS BIGINT))) AS job_pos
+  FROM r WHERE json_type(body, '$.jobs') = 'ARRAY'
+),
+e AS (
+  SELECT response_id, run_id, company_slug, job_pos, json_extract(body, '$.jobs[' || job_pos || ']') AS job FROM j
+)
+SELECT response_id, run_id, company_slug, CAST(job_pos AS INTEGER) AS job_pos,
+  CASE WHEN json_extract(job, '$.id') IS NULL THEN '' ELSE json_extract_string(job, '$.id') END AS source_job_id,
+  coalesce(regexp_replace(json_extract_string(job, '$.title'),
+    '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'), '') AS title,
+  list_filter(json_extract_string(job, '$.departments[*].name'), lambda x: x IS NOT NULL AND x <> '')[1] AS department,
+  CASE json_type(job, '$.location')
+    WHEN 'OBJECT' THEN CASE WHEN json_extract(job, '$.location.name') IS NULL THEN ''
+                            ELSE json_extract_string(job, '$.location.name') END
+    WHEN 'VARCHAR' THEN json_extract_string(job, '$.location')
+    ELSE '' END AS location,
+  'unknown' AS remote_type,
+  'unknown' AS employment_type,
+  CASE WHEN json_extract(job, '$.content') IS NULL THEN '' ELSE json_extract_string(job, '$.content') END
+    AS description_html,
+  CASE WHEN json_extract(job, '$.absolute_url') IS NULL THEN '' ELSE json_extract_string(job, '$.absolute_url') END
+    AS apply_url,
+  date_trunc('second', try_strptime(
+    regexp_replace(json_extract_string(job, '$.updated_at'), '(Z|[+-]\d{2}:\d{2})$', ''),
+    ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d'])) AS posted_at
+FROM e
+"""
+
+# What lever_postings returns, as DuckDB SQL over the responses table.
+LEVER_POSTINGS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT response_id, run_id, company_slug, body FROM api_responses
+  WHERE source_type = 'lever' AND kind = 'listing' AND status = 200 AND json_valid(body)
+    AND json_type(body) = 'ARRAY'
+),
+j AS (
+  SELECT response_id, run_id, company_slug, body,
+    unnest(range(CAST(json_array_length(body) AS BIGINT))) AS job_pos
+  FROM r
+),
+e AS (
+  SELECT response_id, run_id, company_slug, job_pos, json_extract(body, '$[' || job_pos || ']') AS job FROM j
+),
+f AS (
+  SELECT *,
+    lower(coalesce(json_extract_string(job, '$.workplaceType'), '')) AS wp,
+    lower(coalesce(json_extract_string(job, '$.categories.commitment'), '')) AS cm,
+    json_extract_string(job, '$.createdAt') AS created
+  FROM e
+)
+SELECT response_id, run_id, company_slug, CAST(job_pos AS INTEGER) AS job_pos,
+  CASE WHEN json_extract(job, '$.id') IS NULL THEN '' ELSE json_extract_string(job, '$.id') END AS source_job_id,
+  coalesce(regexp_replace(json_extract_string(job, '$.text'),
+    '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'), '') AS title,
+  nullif(json_extract_string(job, '$.categories.team'), '') AS department,
+  coalesce(json_extract_string(job, '$.categories.location'), '') AS location,
+  CASE WHEN wp = 'remote' THEN 'remote' WHEN wp = 'hybrid' THEN 'hybrid'
+       WHEN wp IN ('on-site', 'onsite') THEN 'onsite' ELSE 'unknown' END AS remote_type,
+  CASE WHEN contains(cm, 'full') THEN 'full_time' WHEN contains(cm, 'part') THEN 'part_time'
+       WHEN contains(cm, 'contract') OR contains(cm, 'freelance') THEN 'contract'
+       WHEN contains(cm, 'intern') THEN 'intern' ELSE 'unknown' END AS employment_type,
+  coalesce(json_extract_string(job, '$.description'), '')
+    || coalesce(array_to_string(list_transform(
+         coalesce(json_extract(job, '$.lists[*]'), []),
+         lambda l: '<h3>' || coalesce(json_extract_string(l, '$.text'), '') || '</h3><ul>'
+              || coalesce(array_to_string(list_transform(
+                   list_filter(string_split(coalesce(json_extract_string(l, '$.content'), ''), '</li>'),
+                               lambda p: regexp_matches(p, '[^\s\x{0B}\x{85}\p{Z}]')),
+                   lambda p: p || '</li>'), ''), '')
+              || '</ul>'), ''), '')
+    || coalesce(json_extract_string(job, '$.additional'), '') AS description_html,
+  CASE WHEN json_extract(job, '$.hostedUrl') IS NULL THEN '' ELSE json_extract_string(job, '$.hostedUrl') END
+    AS apply_url,
+  CASE WHEN regexp_full_match(coalesce(created, ''), '\d{1,15}') AND CAST(created AS BIGINT) > 0
+       THEN date_trunc('second', epoch_ms(CAST(created AS BIGINT))) END AS posted_at
+FROM f
+"""
+
+# What ashby_postings returns, as DuckDB SQL over the responses table.
+ASHBY_POSTINGS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT response_id, run_id, company_slug, body FROM api_responses
+  WHERE source_type = 'ashby' AND kind = 'listing' AND status = 200 AND json_valid(body)
+    AND json_type(body) = 'OBJECT'
+),
+j AS (
+  SELECT response_id, run_id, company_slug, body,
+    unnest(range(CAST(coalesce(json_array_length(body, '$.jobs'), 0) AS BIGINT))) AS job_pos
+  FROM r WHERE json_type(body, '$.jobs') = 'ARRAY'
+),
+e AS (
+  SELECT response_id, run_id, company_slug, job_pos, json_extract(body, '$.jobs[' || job_pos || ']') AS job,
+    json_type(json_extract(body, '$.jobs[' || job_pos || ']'), '$.isListed') AS listed_type,
+    json_extract_string(json_extract(body, '$.jobs[' || job_pos || ']'), '$.isListed') AS listed
+  FROM j
+),
+f AS (
+  SELECT *,
+    lower(coalesce(json_extract_string(job, '$.workplaceType'), '')) AS wp,
+    lower(coalesce(json_extract_string(job, '$.employmentType'), '')) AS em
+  FROM e
+  WHERE CASE
+    WHEN listed_type IS NULL THEN true
+    WHEN listed_type = 'NULL' THEN false
+    WHEN listed_type = 'BOOLEAN' THEN listed = 'true'
+    WHEN listed_type = 'VARCHAR' THEN length(listed) > 0
+    WHEN listed_type = 'ARRAY' THEN json_array_length(job, '$.isListed') > 0
+    WHEN listed_type = 'OBJECT' THEN listed <> '{}'
+    ELSE CAST(listed AS DOUBLE) <> 0 END
+)
+SELECT response_id, run_id, company_slug, CAST(job_pos AS INTEGER) AS job_pos,
+  CASE WHEN json_extract(job, '$.id') IS NULL THEN '' ELSE json_extract_string(job, '$.id') END AS source_job_id,
+  coalesce(regexp_replace(json_extract_string(job, '$.title'),
+    '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'), '') AS title,
+  coalesce(nullif(json_extract_string(job, '$.department'), ''), nullif(json_extract_string(job, '$.team'), ''))
+    AS department,
+  coalesce(regexp_replace(json_extract_string(job, '$.location'),
+    '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'), '') AS location,
+  CASE WHEN json_type(job, '$.isRemote') = 'BOOLEAN' AND json_extract_string(job, '$.isRemote') = 'true'
+       THEN 'remote'
+       WHEN wp = 'remote' THEN 'remote' WHEN wp = 'hybrid' THEN 'hybrid'
+       WHEN wp IN ('on-site', 'onsite') THEN 'onsite' ELSE 'unknown' END AS remote_type,
+  CASE WHEN contains(em, 'full') THEN 'full_time' WHEN contains(em, 'part') THEN 'part_time'
+       WHEN contains(em, 'contract') OR contains(em, 'freelance') THEN 'contract'
+       WHEN contains(em, 'intern') THEN 'intern' ELSE 'unknown' END AS employment_type,
+  CASE WHEN json_extract(job, '$.descriptionHtml') IS NULL THEN ''
+       ELSE json_extract_string(job, '$.descriptionHtml') END AS description_html,
+  coalesce(nullif(json_extract_string(job, '$.applyUrl'), ''), json_extract_string(job, '$.jobUrl'), '')
+    AS apply_url,
+  date_trunc('second', try_strptime(
+    regexp_replace(json_extract_string(job, '$.publishedAt'), '(Z|[+-]\d{2}:\d{2})$', ''),
+    ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d'])) AS posted_at
+FROM f
+"""

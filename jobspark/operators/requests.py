@@ -157,3 +157,24 @@ SELECT source_type, company_slug, company_name, base_url, category
 FROM ats_boards
 WHERE source_type IS NOT NULL AND source_type <> ''
 """
+
+# What board_requests returns, as DuckDB SQL over the registry table.
+BOARD_REQUESTS_SQL = """
+SELECT source_type, company_slug,
+  CASE WHEN source_type = 'workday' THEN 'POST' ELSE 'GET' END AS method,
+  CASE
+    WHEN source_type = 'workday' THEN regexp_replace(base_url, '/+$', '') || '/jobs'
+    WHEN base_url IS NOT NULL AND base_url <> '' THEN base_url
+    WHEN source_type = 'greenhouse' THEN 'https://boards-api.greenhouse.io/v1/boards/' || company_slug || '/jobs?content=true'
+    WHEN source_type = 'lever' THEN 'https://api.lever.co/v0/postings/' || company_slug || '?mode=json'
+    WHEN source_type = 'ashby' THEN 'https://api.ashbyhq.com/posting-api/job-board/' || company_slug
+    WHEN source_type = 'smartrecruiters'
+      THEN 'https://api.smartrecruiters.com/v1/companies/' || company_slug || '/postings?limit=100&offset=0'
+  END AS url,
+  CASE WHEN source_type = 'workday'
+    THEN '{"appliedFacets": {}, "limit": 20, "offset": 0, "searchText": ""}' END AS body,
+  CASE WHEN source_type IN ('workday', 'smartrecruiters') THEN 0 END AS page_offset
+FROM ats_boards
+WHERE source_type IS NOT NULL AND source_type <> ''
+  AND (source_type <> 'workday' OR (base_url IS NOT NULL AND base_url <> ''))
+"""
