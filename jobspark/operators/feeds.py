@@ -490,7 +490,7 @@ SELECT response_id, run_id, company_slug, CAST(job_pos AS INTEGER) AS job_pos,
     AS apply_url,
   date_trunc('second', try_strptime(
     regexp_replace(json_extract_string(job, '$.updated_at'), '(Z|[+-]\d{2}:\d{2})$', ''),
-    ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d'])) AS posted_at
+    ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d', '%Y%m%dT%H%M%S', '%Y%m%d'])) AS posted_at
 FROM e
 """
 
@@ -597,6 +597,128 @@ SELECT response_id, run_id, company_slug, CAST(job_pos AS INTEGER) AS job_pos,
     AS apply_url,
   date_trunc('second', try_strptime(
     regexp_replace(json_extract_string(job, '$.publishedAt'), '(Z|[+-]\d{2}:\d{2})$', ''),
-    ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d'])) AS posted_at
+    ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d', '%Y%m%dT%H%M%S', '%Y%m%d'])) AS posted_at
 FROM f
 """
+
+# What smartrecruiters_postings returns, as DuckDB SQL over the responses table.
+SMARTRECRUITERS_POSTINGS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT response_id, run_id, company_slug, body FROM api_responses
+  WHERE source_type = 'smartrecruiters' AND kind = 'listing' AND status = 200 AND json_valid(body)
+    AND json_type(body) = 'OBJECT'
+),
+j AS (
+  SELECT response_id, run_id, company_slug, body,
+    unnest(range(CAST(coalesce(json_array_length(body, '$.content'), 0) AS BIGINT))) AS job_pos
+  FROM r WHERE json_type(body, '$.content') = 'ARRAY'
+),
+e AS (
+  SELECT response_id, run_id, company_slug, job_pos, json_extract(body, '$.content[' || job_pos || ']') AS job
+  FROM j
+),
+f AS (
+  SELECT *, json_type(job, '$.id') AS id_type, json_extract_string(job, '$.id') AS id,
+    lower(coalesce(json_extract_string(job, '$.typeOfEmployment'), '')) AS em,
+    list_filter(list_transform(
+      [json_extract_string(job, '$.location.city'), json_extract_string(job, '$.location.region'),
+       json_extract_string(job, '$.location.country')],
+      lambda p: regexp_replace(p, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')),
+      lambda p: p IS NOT NULL AND p <> '') AS loc,
+    [json_extract_string(job, '$.jobAd.sections.jobDescription.title'),
+     json_extract_string(job, '$.jobAd.sections.qualifications.title'),
+     json_extract_string(job, '$.jobAd.sections.additionalInformation.title'),
+     json_extract_string(job, '$.jobAd.sections.companyDescription.title')] AS titles,
+    [json_extract_string(job, '$.jobAd.sections.jobDescription.text'),
+     json_extract_string(job, '$.jobAd.sections.qualifications.text'),
+     json_extract_string(job, '$.jobAd.sections.additionalInformation.text'),
+     json_extract_string(job, '$.jobAd.sections.companyDescription.text')] AS texts
+  FROM e
+)
+SELECT response_id, run_id, company_slug, CAST(job_pos AS INTEGER) AS job_pos,
+  id AS source_job_id,
+  coalesce(regexp_replace(json_extract_string(job, '$.name'),
+    '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'), '') AS title,
+  nullif(json_extract_string(job, '$.department.label'), '') AS department,
+  CASE WHEN len(loc) > 0 THEN array_to_string(loc, ', ') END AS location,
+  CASE WHEN json_type(job, '$.location.remote') = 'BOOLEAN' AND json_extract_string(job, '$.location.remote') = 'true'
+       THEN 'remote' ELSE 'unknown' END AS remote_type,
+  CASE WHEN contains(em, 'full') THEN 'full_time' WHEN contains(em, 'part') THEN 'part_time'
+       WHEN contains(em, 'contract') OR contains(em, 'freelance') THEN 'contract'
+       WHEN contains(em, 'intern') THEN 'intern' ELSE 'unknown' END AS employment_type,
+  array_to_string(list_transform(range(1, 5), lambda k:
+    CASE WHEN coalesce(texts[k], '') <> ''
+         THEN (CASE WHEN coalesce(titles[k], '') <> '' THEN '<h3>' || titles[k] || '</h3>' ELSE '' END) || texts[k]
+         ELSE '' END), '') AS description_html,
+  coalesce(nullif(json_extract_string(job, '$.ref'), ''),
+           'https://jobs.smartrecruiters.com/' || company_slug || '/' || id) AS apply_url,
+  date_trunc('second', try_strptime(
+    regexp_replace(json_extract_string(job, '$.releasedDate'), '(Z|[+-]\d{2}:\d{2})$', ''),
+    ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d', '%Y%m%dT%H%M%S', '%Y%m%d'])) AS posted_at
+FROM f
+WHERE CASE
+  WHEN id_type IS NULL OR id_type = 'NULL' THEN false
+  WHEN id_type = 'VARCHAR' THEN length(id) > 0
+  WHEN id_type = 'BOOLEAN' THEN id = 'true'
+  WHEN id_type IN ('ARRAY', 'OBJECT') THEN id NOT IN ('[]', '{}')
+  ELSE CAST(id AS DOUBLE) <> 0 END
+"""
+
+# What workday_listings returns, as DuckDB SQL over the responses table.
+WORKDAY_LISTINGS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT response_id, run_id, company_slug, page_offset, body FROM api_responses
+  WHERE source_type = 'workday' AND kind = 'listing' AND status = 200 AND json_valid(body)
+    AND json_type(body) = 'OBJECT'
+),
+j AS (
+  SELECT response_id, run_id, company_slug, page_offset, body,
+    unnest(range(CAST(coalesce(json_array_length(body, '$.jobPostings'), 0) AS BIGINT))) AS stub_pos
+  FROM r WHERE json_type(body, '$.jobPostings') = 'ARRAY'
+),
+e AS (
+  SELECT *, json_extract(body, '$.jobPostings[' || stub_pos || ']') AS stub FROM j
+)
+SELECT response_id, run_id, company_slug, page_offset, CAST(stub_pos AS INTEGER) AS stub_pos,
+  TRY_CAST(json_extract_string(body, '$.total') AS INTEGER) AS total,
+  coalesce(regexp_replace(json_extract_string(stub, '$.title'),
+    '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'), '') AS title,
+  json_extract_string(stub, '$.externalPath') AS external_path,
+  coalesce(regexp_replace(json_extract_string(stub, '$.locationsText'),
+    '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'), '') AS locations_text,
+  json_extract_string(stub, '$.bulletFields[0]') AS bullet_id
+FROM e
+WHERE coalesce(json_extract_string(stub, '$.externalPath'), '') <> ''
+"""
+
+# What bad_responses returns, as DuckDB SQL over the responses table.
+BAD_RESPONSES_SQL = """
+WITH r AS (
+  SELECT DISTINCT response_id, run_id, source_type, company_slug, kind, status, body FROM api_responses
+  WHERE kind IN ('listing', 'detail')
+),
+c AS (
+  SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN json_type(body) END AS root FROM r
+),
+s AS (
+  SELECT *,
+    CASE source_type WHEN 'greenhouse' THEN 'jobs' WHEN 'ashby' THEN 'jobs'
+                     WHEN 'workday' THEN 'jobPostings' WHEN 'smartrecruiters' THEN 'content' END AS field
+  FROM c
+),
+t AS (
+  SELECT response_id, run_id, source_type, company_slug, kind, status,
+    CASE
+      WHEN status IS NULL THEN 'transport_error'
+      WHEN status <> 200 THEN 'http_status'
+      WHEN body IS NULL OR body = '' THEN 'empty_body'
+      WHEN root IS NULL THEN 'invalid_json'
+      WHEN kind = 'detail' THEN CASE WHEN root <> 'OBJECT' THEN 'wrong_shape' END
+      WHEN source_type = 'lever' THEN CASE WHEN root <> 'ARRAY' THEN 'wrong_shape' END
+      WHEN field IS NOT NULL AND NOT (root = 'OBJECT' AND coalesce(json_type(body, '$.' || field), '') = 'ARRAY')
+        THEN 'wrong_shape'
+    END AS reason
+  FROM s
+)
+SELECT * FROM t WHERE reason IS NOT NULL
+"""
