@@ -722,3 +722,106 @@ t AS (
 )
 SELECT * FROM t WHERE reason IS NOT NULL
 """
+
+# Workday listing stubs with their API root and detail URL, as DuckDB SQL (shared below).
+_WORKDAY_STUBS_SQL = r"""
+lst AS (
+  SELECT DISTINCT response_id, run_id, company_slug, url, body FROM api_responses
+  WHERE source_type = 'workday' AND kind = 'listing' AND status = 200
+),
+lr AS (
+  SELECT * FROM lst WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'
+),
+lj AS (
+  SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.jobPostings'), 0) AS BIGINT))) AS stub_pos
+  FROM lr WHERE json_type(body, '$.jobPostings') = 'ARRAY'
+),
+ls AS (
+  SELECT response_id, run_id, company_slug, stub_pos, regexp_replace(url, '/jobs$', '') AS base_url,
+    json_extract(body, '$.jobPostings[' || stub_pos || ']') AS stub
+  FROM lj
+),
+lp AS (
+  SELECT *, json_extract_string(stub, '$.externalPath') AS path FROM ls
+  WHERE coalesce(json_extract_string(stub, '$.externalPath'), '') <> ''
+),
+stubs AS (
+  SELECT *, regexp_replace(base_url, '/+$', '')
+      || CASE WHEN strpos(path, '/job/') > 0 THEN substr(path, strpos(path, '/job/')) ELSE path END AS detail_url
+  FROM lp
+)
+"""
+
+# What detail_requests returns, as DuckDB SQL over the responses table.
+DETAIL_REQUESTS_SQL = "WITH " + _WORKDAY_STUBS_SQL + r""",
+landed AS (
+  SELECT DISTINCT run_id, company_slug, url FROM api_responses WHERE source_type = 'workday' AND kind = 'detail'
+)
+SELECT s.response_id, CAST(s.stub_pos AS INTEGER) AS stub_pos, s.run_id, s.company_slug, s.detail_url AS url,
+  'GET' AS method, l.url IS NOT NULL AS landed
+FROM stubs s LEFT JOIN landed l
+  ON l.run_id = s.run_id AND l.company_slug = s.company_slug AND l.url = s.detail_url
+"""
+
+# What workday_postings returns, as DuckDB SQL over the responses table.
+WORKDAY_POSTINGS_SQL = "WITH " + _WORKDAY_STUBS_SQL + r""",
+d0 AS (
+  SELECT run_id, company_slug, url, arg_max(body, response_id) AS body FROM api_responses
+  WHERE source_type = 'workday' AND kind = 'detail' AND status = 200
+  GROUP BY run_id, company_slug, url
+),
+d1 AS (
+  SELECT * FROM d0
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT' AND NOT regexp_matches(body, '^\s*\{\s*\}\s*$')
+),
+d AS (
+  SELECT run_id, company_slug, url AS detail_url, CAST(body AS JSON) AS doc,
+    CASE WHEN json_type(body, '$.jobPostingInfo') = 'OBJECT' AND json_extract(body, '$.jobPostingInfo')::VARCHAR <> '{}'
+         THEN json_extract(body, '$.jobPostingInfo') ELSE CAST(body AS JSON) END AS rec
+  FROM d1
+),
+m AS (
+  SELECT s.*, d.doc, d.rec,
+    split_part(s.base_url, '/wday/', 1) AS host,
+    regexp_extract(regexp_replace(s.base_url, '/+$', ''), '[^/]*$') AS site,
+    lower(coalesce(json_extract_string(d.rec, '$.timeType'), '')) AS tt,
+    json_extract_string(d.rec, '$.postedOn') AS posted
+  FROM stubs s JOIN d ON d.run_id = s.run_id AND d.company_slug = s.company_slug AND d.detail_url = s.detail_url
+)
+SELECT response_id, run_id, company_slug, CAST(stub_pos AS INTEGER) AS stub_pos,
+  coalesce(nullif(json_extract_string(rec, '$.jobReqId'), ''), json_extract_string(stub, '$.bulletFields[0]'),
+           regexp_extract(path, '[^/]*$')) AS source_job_id,
+  coalesce(regexp_replace(coalesce(nullif(json_extract_string(rec, '$.title'), ''), json_extract_string(stub, '$.title')),
+    '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'), '') AS title,
+  CASE WHEN json_type(doc, '$.jobFamilyGroup') = 'ARRAY' AND json_array_length(doc, '$.jobFamilyGroup') > 0
+         THEN json_extract_string(doc, '$.jobFamilyGroup[0]')
+       WHEN json_type(rec, '$.jobFamilyGroup') = 'ARRAY' AND json_array_length(rec, '$.jobFamilyGroup') > 0
+         THEN json_extract_string(rec, '$.jobFamilyGroup[0]') END AS department,
+  coalesce(regexp_replace(
+    coalesce(nullif(json_extract_string(rec, '$.location'), ''), json_extract_string(stub, '$.locationsText')),
+    '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'), '') AS location,
+  'unknown' AS remote_type,
+  CASE WHEN contains(tt, 'full') THEN 'full_time' WHEN contains(tt, 'part') THEN 'part_time' ELSE 'unknown' END
+    AS employment_type,
+  CASE WHEN json_extract(rec, '$.jobDescription') IS NULL THEN ''
+       ELSE json_extract_string(rec, '$.jobDescription') END AS description_html,
+  CASE WHEN starts_with(path, '/en-US/') OR starts_with(path, '/' || site || '/') THEN host || path
+       ELSE host || '/en-US/' || site || path END AS apply_url,
+  CASE WHEN posted IS NOT NULL AND NOT starts_with(posted, 'Posted') THEN
+    date_trunc('second', try_strptime(regexp_replace(posted, '(Z|[+-]\d{2}:\d{2})$', ''),
+      ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d', '%Y%m%dT%H%M%S', '%Y%m%d'])) END AS posted_at
+FROM m
+"""
+
+# What all_postings returns, as DuckDB SQL: the five feeds above, side by side.
+ALL_POSTINGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT response_id, {pos} AS record_pos, run_id, '{source}' AS source, company_slug, source_job_id, title,"
+    f" department, location, remote_type, employment_type, description_html, apply_url, posted_at FROM ({sql})"
+    for source, pos, sql in [
+        ("greenhouse", "job_pos", GREENHOUSE_POSTINGS_SQL),
+        ("lever", "job_pos", LEVER_POSTINGS_SQL),
+        ("ashby", "job_pos", ASHBY_POSTINGS_SQL),
+        ("smartrecruiters", "job_pos", SMARTRECRUITERS_POSTINGS_SQL),
+        ("workday", "stub_pos", WORKDAY_POSTINGS_SQL),
+    ]
+)
