@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobspark.functions.columns import has_text, utc_date
+from jobspark.operators import feeds
 
 
 def explode_skills(df: DataFrame, *keep) -> DataFrame:
@@ -194,3 +195,17 @@ def posting_age_quantiles(current: DataFrame, as_of: dt.datetime, accuracy: int
     return aged.groupBy("source").agg(F.count(F.lit(1)).alias("postings"), q.alias("q")).select(
         "source", "postings", F.col("q")[0].alias("p50_age_days"), F.col("q")[1].alias("p90_age_days")
     )
+
+
+# What posting_lifetimes returns, as DuckDB SQL over the unioned feeds and their responses.
+POSTING_LIFETIMES_SQL = (
+    "WITH p AS (" + feeds.ALL_POSTINGS_SQL + r"""),
+f AS (SELECT DISTINCT response_id, fetched_at FROM api_responses)
+SELECT source, company_slug, source_job_id,
+  min(p.run_id) AS first_run_id, max(p.run_id) AS last_run_id, count(DISTINCT p.run_id) AS runs_listed,
+  CAST(min(f.fetched_at) AS TIMESTAMP) AS first_fetched_at, CAST(max(f.fetched_at) AS TIMESTAMP) AS last_fetched_at
+FROM p JOIN f USING (response_id)
+WHERE regexp_matches(coalesce(source_job_id, ''), '[^\s\x{0B}\x{85}\p{Z}]')
+GROUP BY source, company_slug, source_job_id
+"""
+)

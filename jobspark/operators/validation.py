@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobspark.functions import rules
 from jobspark.functions.columns import CI, has_text, non_empty, strip
+from jobspark.operators import feeds
 
 
 def _any(cols: list[Column]) -> Column:
@@ -141,3 +142,23 @@ def validation_metrics(validated: DataFrame) -> DataFrame:
         "run_id", "source", "accepted", "invalid", "non_it", "non_us", "too_old",
         failures.alias("validation_failures"), "validation_warnings",
     )
+
+
+# What require_fields returns, as DuckDB SQL over the unioned feeds.
+REQUIRE_FIELDS_SQL = (
+    "SELECT response_id, record_pos, source, company_slug, source_job_id, title, apply_url FROM ("
+    + feeds.ALL_POSTINGS_SQL
+    + r""")
+WHERE regexp_matches(coalesce(source, ''), '[^\s\x{0B}\x{85}\p{Z}]')
+  AND regexp_matches(coalesce(source_job_id, ''), '[^\s\x{0B}\x{85}\p{Z}]')
+  AND regexp_matches(coalesce(title, ''), '[^\s\x{0B}\x{85}\p{Z}]')
+  AND regexp_matches(coalesce(apply_url, ''), '[^\s\x{0B}\x{85}\p{Z}]')
+"""
+)
+
+# What require_description returns, as DuckDB SQL over the unioned feeds.
+REQUIRE_DESCRIPTION_SQL = (
+    "SELECT response_id, record_pos, source, source_job_id, description_html FROM ("
+    + feeds.ALL_POSTINGS_SQL
+    + ") WHERE coalesce(description_html, '') <> ''"
+)
