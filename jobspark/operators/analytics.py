@@ -209,3 +209,18 @@ WHERE regexp_matches(coalesce(source_job_id, ''), '[^\s\x{0B}\x{85}\p{Z}]')
 GROUP BY source, company_slug, source_job_id
 """
 )
+
+# What run_health_by_source returns, as DuckDB SQL over the run log, the responses and the feeds' SQL.
+RUN_HEALTH_BY_SOURCE_SQL = (
+    "WITH bad AS (" + feeds.BAD_RESPONSES_SQL + "),\nposts AS (" + feeds.ALL_POSTINGS_SQL + r"""),
+crawl AS (SELECT run_id, source_type, status, finished_at FROM crawl_runs WHERE job = 'crawl'),
+resp AS (SELECT DISTINCT response_id, run_id, company_slug, fetched_at FROM api_responses)
+SELECT c.run_id, c.source_type, c.status,
+  (SELECT count(*) FROM resp r WHERE r.run_id = c.run_id) AS responses,
+  (SELECT count(*) FROM bad b WHERE b.run_id = c.run_id) AS bad,
+  (SELECT count(*) FROM resp r WHERE r.run_id = c.run_id AND r.fetched_at > c.finished_at) AS late,
+  (SELECT count(DISTINCT r.company_slug) FROM resp r WHERE r.run_id = c.run_id) AS boards,
+  (SELECT count(*) FROM posts p WHERE p.run_id = c.run_id) AS postings
+FROM crawl c
+"""
+)

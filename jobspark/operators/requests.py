@@ -178,3 +178,48 @@ FROM ats_boards
 WHERE source_type IS NOT NULL AND source_type <> ''
   AND (source_type <> 'workday' OR (base_url IS NOT NULL AND base_url <> ''))
 """
+
+# What board_job_counts returns, as DuckDB SQL over the responses table and the feeds' SQL.
+BOARD_JOB_COUNTS_SQL = (
+    r"""
+WITH listing AS (
+  SELECT DISTINCT response_id, run_id, source_type, company_slug, status FROM api_responses WHERE kind = 'listing'
+),
+pages AS (
+  SELECT run_id, source_type, company_slug,
+    count(*) FILTER (WHERE status = 200) AS pages,
+    count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failed_pages
+  FROM listing GROUP BY run_id, source_type, company_slug
+),
+ok AS (
+  SELECT DISTINCT response_id, run_id, source_type, company_slug, page_offset, body FROM api_responses
+  WHERE kind = 'listing' AND status = 200 AND source_type IN ('workday', 'smartrecruiters')
+),
+okj AS (
+  SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM ok
+),
+ranked AS (
+  SELECT run_id, source_type, company_slug,
+    TRY_CAST(json_extract_string(doc, CASE WHEN source_type = 'workday' THEN '$.total' ELSE '$.totalFound' END)
+             AS BIGINT) AS declared,
+    row_number() OVER (PARTITION BY run_id, source_type, company_slug
+                       ORDER BY coalesce(page_offset, 0), response_id) AS rn
+  FROM okj WHERE doc IS NOT NULL
+),
+found AS (
+  SELECT run_id, source AS source_type, company_slug, count(*) AS n FROM ("""
+    + feeds.ALL_POSTINGS_SQL
+    + """) WHERE source <> 'workday' GROUP BY run_id, source, company_slug
+  UNION ALL
+  SELECT run_id, 'workday' AS source_type, company_slug, count(*) AS n FROM ("""
+    + feeds.WORKDAY_LISTINGS_SQL
+    + """) GROUP BY run_id, company_slug
+)
+SELECT p.run_id, p.source_type, p.company_slug, coalesce(f.n, 0) AS jobs_found, r.declared AS declared_total,
+  p.pages, p.failed_pages
+FROM pages p
+LEFT JOIN found f ON f.run_id = p.run_id AND f.source_type = p.source_type AND f.company_slug = p.company_slug
+LEFT JOIN ranked r ON r.run_id = p.run_id AND r.source_type = p.source_type AND r.company_slug = p.company_slug
+  AND r.rn = 1
+"""
+)
