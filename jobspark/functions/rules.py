@@ -426,7 +426,7 @@ DEAD_PAGE_SCAN_CHARS = 5000
 ATS_DOMAINS = [
     "greenhouse.io", "lever.co", "ashbyhq.com", "myworkdayjobs.com", "smartrecruiters.com",
 ]
-URL_PATTERN = r"""https?://[^\s\)\]>"']+"""
+URL_PATTERN = r"""https?://[^\s\x1c-\x1f\)\]>"']+"""
 URL_TRAILING = ".,;:!?)"
 
 # Board URL patterns, tried in order: source type, pattern, slug group.

@@ -142,3 +142,11 @@ def test_seed_reader_skips_blanks_and_comments(spark):
     lines = spark.createDataFrame([("f", 1, "# c"), ("f", 2, " \t\r"), ("f", 3, "  https://jobs.lever.co/x \r"),
                                    ("f", 3, "  https://jobs.lever.co/x \r")], "file_name string, line_no int, line string")
     assert [r["url"] for r in discovery.read_seed_urls(lines).collect()] == ["https://jobs.lever.co/x"]
+
+
+def test_urls_end_at_unicode_white_space(spark):
+    text = ("see https://jobs.lever.co/acme\u00a0today, https://boards.greenhouse.io/beta\u2003and "
+            "https://jobs.ashbyhq.com/g!\u3000end")
+    df = spark.createDataFrame([(text,)], "t string")
+    got = df.select(discovery.extract_urls(F.col("t")).alias("u")).first()["u"]
+    assert got == ["https://jobs.lever.co/acme", "https://boards.greenhouse.io/beta", "https://jobs.ashbyhq.com/g"]
