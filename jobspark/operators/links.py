@@ -196,3 +196,83 @@ SELECT DISTINCT probe_id, run_id, url,
   END AS verdict
 FROM link_probes
 """
+
+
+def _landing_sql(final: str) -> str:
+    return "(" + " OR ".join(
+        f"(regexp_matches({final}, '{p}') AND NOT regexp_matches(coalesce(url, ''), '{p}'))"
+        for p in rules.DEAD_REDIRECT_PATTERNS
+    ) + ")"
+
+
+# Strict verdict of every distinct probe, as a DuckDB common table expression named ``verdicts``.
+_STRICT_VERDICTS_SQL = (
+    """
+p AS (SELECT DISTINCT * FROM link_probes),
+f AS (
+  SELECT *,
+    coalesce(""" + _landing_sql("head_final_url") + """, false) AS head_landing,
+    coalesce(""" + _landing_sql("get_final_url") + """, false) AS get_landing,
+    CASE """
+    + " ".join(
+        f"WHEN contains(lower(left(coalesce(body, ''), {rules.DEAD_PAGE_SCAN_CHARS})), '{ph.replace(chr(39), chr(39) * 2)}') "
+        f"THEN '{ph.replace(chr(39), chr(39) * 2)}'"
+        for ph in rules.DEAD_PAGE_PHRASES
+    )
+    + """ END AS phrase,
+    'HTTP ' || coalesce(CAST(head_status AS VARCHAR), 'None') AS http
+  FROM p
+),
+v AS (
+  SELECT probe_id, run_id, url, probed_at,
+    CASE
+      WHEN coalesce(url, '') = '' THEN ['dead', 'empty URL']
+      WHEN error_kind = 'timeout' THEN ['error', 'timeout']
+      WHEN error_kind = 'connection' THEN ['dead', 'connection refused']
+      WHEN error_kind = 'redirect_loop' THEN ['dead', 'too many redirects']
+      WHEN error_kind IS NOT NULL THEN ['error', left(coalesce(error, ''), 80)]
+      WHEN head_status IN (404, 410, 403) THEN ['dead', http]
+      WHEN head_status >= 500 THEN ['error', http]
+      WHEN head_landing THEN ['dead', 'redirected to ' || left(head_final_url, 100)]
+      WHEN head_status = 200 AND get_status IS NOT NULL AND get_landing
+        THEN ['dead', 'GET redirected to ' || left(get_final_url, 100)]
+      WHEN head_status = 200 AND get_status IS NOT NULL AND phrase IS NOT NULL
+        THEN ['dead', 'page says "' || phrase || '"']
+      ELSE ['alive', http]
+    END AS sr
+  FROM f
+),
+verdicts AS (SELECT probe_id, run_id, url, probed_at, sr[1] AS status, sr[2] AS reason FROM v)
+"""
+)
+
+# What audit_links returns, as DuckDB SQL over the probes table.
+AUDIT_LINKS_SQL = "WITH " + _STRICT_VERDICTS_SQL + "SELECT probe_id, run_id, url, status, reason FROM verdicts"
+
+# What audit_active_links returns, as DuckDB SQL over the stored postings, probes and run log.
+AUDIT_ACTIVE_LINKS_SQL = "WITH " + _STRICT_VERDICTS_SQL + """,
+latest AS (
+  SELECT url, status, reason FROM (
+    SELECT v.*, row_number() OVER (PARTITION BY url ORDER BY probed_at DESC, probe_id DESC) AS rn
+    FROM verdicts v WHERE run_id IN (SELECT run_id FROM crawl_runs WHERE job = 'audit')
+  ) WHERE rn = 1
+)
+SELECT a.id, a.apply_url, coalesce(l.status, 'error') AS status,
+  CASE WHEN l.url IS NULL THEN 'no probe' ELSE l.reason END AS reason,
+  coalesce(l.status, 'error') <> 'dead' AS is_active_after
+FROM (SELECT id, apply_url FROM posting_state WHERE is_active) a
+LEFT JOIN latest l ON l.url = a.apply_url
+"""
+
+# What link_health_summary returns, as DuckDB SQL.
+LINK_HEALTH_SUMMARY_SQL = (
+    "SELECT s.status, count(aa.id) AS postings FROM (VALUES ('alive'), ('dead'), ('error')) AS s(status) "
+    "LEFT JOIN (" + AUDIT_ACTIVE_LINKS_SQL + ") aa ON aa.status = s.status GROUP BY s.status"
+)
+
+# What deactivate_postings returns, as DuckDB SQL.
+DEACTIVATE_POSTINGS_SQL = (
+    "SELECT s.id, CASE WHEN aa.status = 'dead' THEN false ELSE s.is_active END AS is_active, "
+    "coalesce(s.is_active, false) AND coalesce(aa.status = 'dead', false) AS deactivated "
+    "FROM posting_state s LEFT JOIN (" + AUDIT_ACTIVE_LINKS_SQL + ") aa ON aa.id = s.id"
+)
