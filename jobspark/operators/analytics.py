@@ -224,3 +224,36 @@ SELECT c.run_id, c.source_type, c.status,
 FROM crawl c
 """
 )
+
+# What posting_churn_by_run returns, as DuckDB SQL: each run's keys beside the board's previous run's keys.
+POSTING_CHURN_BY_RUN_SQL = (
+    "WITH p AS (" + feeds.ALL_POSTINGS_SQL + r"""),
+k AS (
+  SELECT DISTINCT source, company_slug, run_id, source_job_id FROM p
+  WHERE regexp_matches(coalesce(source_job_id, ''), '[^\s\x{0B}\x{85}\p{Z}]')
+),
+r AS (
+  SELECT source, company_slug, run_id,
+    lag(run_id) OVER (PARTITION BY source, company_slug ORDER BY run_id) AS prev
+  FROM (SELECT DISTINCT source, company_slug, run_id FROM k)
+),
+cur AS (SELECT r.source, r.company_slug, r.run_id, k.source_job_id FROM r JOIN k USING (source, company_slug, run_id)),
+prv AS (
+  SELECT r.source, r.company_slug, r.run_id, k.source_job_id FROM r
+  JOIN k ON k.source = r.source AND k.company_slug = r.company_slug AND k.run_id = r.prev
+),
+j AS (
+  SELECT coalesce(c.source, x.source) AS source, coalesce(c.company_slug, x.company_slug) AS company_slug,
+    coalesce(c.run_id, x.run_id) AS run_id,
+    c.source_job_id IS NOT NULL AS in_cur, x.source_job_id IS NOT NULL AS in_prev
+  FROM cur c FULL OUTER JOIN prv x
+    ON c.source = x.source AND c.company_slug = x.company_slug AND c.run_id = x.run_id
+    AND c.source_job_id = x.source_job_id
+)
+SELECT source, company_slug, run_id,
+  count(*) FILTER (WHERE in_cur AND NOT in_prev) AS added,
+  count(*) FILTER (WHERE in_prev AND NOT in_cur) AS removed,
+  count(*) FILTER (WHERE in_cur AND in_prev) AS kept
+FROM j GROUP BY source, company_slug, run_id
+"""
+)

@@ -276,3 +276,15 @@ DEACTIVATE_POSTINGS_SQL = (
     "coalesce(s.is_active, false) AND coalesce(aa.status = 'dead', false) AS deactivated "
     "FROM posting_state s LEFT JOIN (" + AUDIT_ACTIVE_LINKS_SQL + ") aa ON aa.id = s.id"
 )
+
+# What link_failure_report returns, as DuckDB SQL.
+LINK_FAILURE_REPORT_SQL = "WITH aa AS (" + AUDIT_ACTIVE_LINKS_SQL + """),
+d AS (SELECT id, reason, row_number() OVER (ORDER BY id) AS rn FROM aa WHERE status = 'dead'),
+e AS (SELECT id, reason, row_number() OVER (ORDER BY id) AS rn FROM aa WHERE status = 'error')
+SELECT 'dead' AS kind, d.id, left(s.title, 50) AS title, s.company, d.reason, CAST(NULL AS BIGINT) AS more
+FROM d LEFT JOIN posting_state s ON s.id = d.id WHERE d.rn <= 50
+UNION ALL
+SELECT 'dead_more', NULL, NULL, NULL, NULL, count(*) - 50 FROM d HAVING count(*) > 50
+UNION ALL
+SELECT 'error', id, NULL, NULL, reason, NULL FROM e WHERE rn <= 20
+"""
