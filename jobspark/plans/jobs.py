@@ -477,8 +477,9 @@ def discover_boards_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_boards_from_file(spark: SparkSession, root: str) -> DataFrame:
-    urls = discovery.read_seed_urls(T.seed_lines(spark, root))
-    return discovery.seed_counts(urls, T.boards(spark, root))
+    lines = T.seed_lines(spark, root)
+    urls = discovery.read_seed_urls(lines)
+    return discovery.seed_counts(urls, T.boards(spark, root), lines)
 
 
 def write_seed_urls(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

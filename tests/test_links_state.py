@@ -150,3 +150,16 @@ def test_urls_end_at_unicode_white_space(spark):
     df = spark.createDataFrame([(text,)], "t string")
     got = df.select(discovery.extract_urls(F.col("t")).alias("u")).first()["u"]
     assert got == ["https://jobs.lever.co/acme", "https://boards.greenhouse.io/beta", "https://jobs.ashbyhq.com/g"]
+
+
+def test_seed_counts_report_every_file(spark):
+    lines = spark.createDataFrame(
+        [("a", 1, "https://jobs.lever.co/acme"), ("a", 2, "https://jobs.lever.co/ACME/x"), ("a", 3, "https://x.org"),
+         ("b", 1, "# only a comment"), ("b", 2, "   "), ("c", 1, "https://jobs.lever.co/acme"),
+         ("c", 2, "https://boards.greenhouse.io/known")],
+        "file_name string, line_no int, line string")
+    known = spark.createDataFrame([("greenhouse", "known", None, None, None)],
+                                  "source_type string, company_slug string, company_name string, base_url string, category string")
+    got = {r["file_name"]: tuple(r)[1:] for r in
+           discovery.seed_counts(discovery.read_seed_urls(lines), known, lines).collect()}
+    assert got == {"a": (3, 1, 2, 1, 0), "b": (0, 0, 0, 0, 0), "c": (2, 1, 1, 0, 1)}
