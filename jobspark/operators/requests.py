@@ -223,3 +223,42 @@ LEFT JOIN ranked r ON r.run_id = p.run_id AND r.source_type = p.source_type AND
   AND r.rn = 1
 """
 )
+
+# What next_page_requests returns, as DuckDB SQL over the responses table.
+NEXT_PAGE_REQUESTS_SQL = r"""
+WITH pages AS (
+  SELECT DISTINCT run_id, source_type, company_slug, url, coalesce(page_offset, 0) AS page_offset, body
+  FROM api_responses
+  WHERE source_type IN ('workday', 'smartrecruiters') AND kind = 'listing' AND status = 200 AND json_valid(body)
+),
+wanted AS (
+  SELECT run_id, source_type, company_slug, url,
+    CASE
+      WHEN source_type = 'workday'
+        AND page_offset + 20 < TRY_CAST(json_extract_string(body, '$.total') AS BIGINT) THEN page_offset + 20
+      WHEN source_type = 'smartrecruiters'
+        AND CASE WHEN json_type(body, '$.content') = 'ARRAY' THEN json_array_length(body, '$.content') ELSE 0 END
+            >= 100 THEN page_offset + 100
+    END AS next_offset
+  FROM pages
+),
+grouped AS (
+  SELECT run_id, source_type, company_slug, CAST(next_offset AS INTEGER) AS next_offset, min(url) AS url
+  FROM wanted WHERE next_offset IS NOT NULL
+  GROUP BY run_id, source_type, company_slug, next_offset
+),
+landed AS (
+  SELECT DISTINCT run_id, source_type, company_slug, coalesce(page_offset, 0) AS next_offset
+  FROM api_responses WHERE kind = 'listing'
+)
+SELECT g.run_id, g.source_type, g.company_slug, g.next_offset,
+  CASE WHEN g.source_type = 'workday' THEN g.url
+    ELSE 'https://api.smartrecruiters.com/v1/companies/' || g.company_slug
+      || '/postings?limit=100&offset=' || CAST(g.next_offset AS VARCHAR) END AS url
+FROM grouped g
+WHERE NOT EXISTS (
+  SELECT 1 FROM landed l
+  WHERE l.run_id = g.run_id AND l.source_type = g.source_type AND l.company_slug = g.company_slug
+    AND l.next_offset = g.next_offset
+)
+"""
