@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobspark.functions.frames import global_row_number
 from jobspark.operators import (
     analytics, batches, cleaning, discovery, enrichment, feeds, groups, links, requests, state, validation,
 )
@@ -487,11 +488,13 @@ def write_seed_urls(spark: SparkSession, root: str, out_path: str | None = None)
     lines = discovery.seed_file_lines(_boards_found(spark, root), ORIGIN)
     out_path = out_path or scratch_path(spark, "seeds")
     discovery.write_seed_file(lines, out_path)
-    back = spark.read.text(out_path).withColumnRenamed("value", "line")
-    from jobspark.functions.frames import global_row_number
-    return global_row_number(back.withColumn("_i", F.monotonically_increasing_id()), ["_i"], "line_no").select(
-        "line_no", "line"
+    # A large file is read in several splits, and splits are not scheduled in
+    # file order, so lines are ordered by file, split start, then position.
+    back = spark.read.text(out_path).select(
+        F.input_file_name().alias("_f"), F.input_file_block_start().alias("_b"),
+        F.monotonically_increasing_id().alias("_i"), F.col("value").alias("line"),
     )
+    return global_row_number(back, ["_f", "_b", "_i"], "line_no").select("line_no", "line")
 
 
 def snapshot_sources(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
