@@ -85,3 +85,23 @@ def assemble_descriptions(responses: DataFrame) -> DataFrame:
 def resolve_apply_urls(responses: DataFrame) -> DataFrame:
     """The public apply URL of every raw record, per vendor rule."""
     return feeds.raw_records(responses).select(*_KEYS, F.coalesce(F.col("apply_url"), F.lit("")).alias("apply_url"))
+
+
+# What standardize_work_types returns, as DuckDB SQL over the unioned feeds.
+STANDARDIZE_WORK_TYPES_SQL = (
+    "SELECT response_id, record_pos, source, employment_type, remote_type FROM (" + feeds.ALL_POSTINGS_SQL + ")"
+)
+
+# What assemble_descriptions returns, as DuckDB SQL over the unioned feeds.
+ASSEMBLE_DESCRIPTIONS_SQL = (
+    "SELECT response_id, record_pos, source, description_html FROM ("
+    + feeds.ALL_POSTINGS_SQL
+    + ") WHERE source IN ('lever', 'smartrecruiters')"
+)
+
+# What resolve_apply_urls returns, as DuckDB SQL over the unioned feeds.
+RESOLVE_APPLY_URLS_SQL = (
+    "SELECT response_id, record_pos, source, coalesce(apply_url, '') AS apply_url FROM ("
+    + feeds.ALL_POSTINGS_SQL
+    + ")"
+)

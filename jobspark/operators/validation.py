@@ -162,3 +162,10 @@ REQUIRE_DESCRIPTION_SQL = (
     + feeds.ALL_POSTINGS_SQL
     + ") WHERE coalesce(description_html, '') <> ''"
 )
+
+# What filter_recent returns for as_of 2026-06-01 and 90 days, as DuckDB SQL over the unioned feeds.
+FILTER_RECENT_SQL = (
+    "SELECT response_id, record_pos, posted_at FROM ("
+    + feeds.ALL_POSTINGS_SQL
+    + ") WHERE posted_at IS NULL OR posted_at >= TIMESTAMP '2026-03-03 00:00:00'"
+)
