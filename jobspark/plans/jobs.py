@@ -14,7 +14,7 @@ from jobspark.operators import (
     analytics, batches, cleaning, discovery, enrichment, feeds, groups, links, requests, state, validation,
 )
 from jobspark.plans import postings as P
-from jobspark.session import scratch_path
+from jobspark.session import checkpoint_root, scratch_path
 from jobspark.sources import sinks
 from jobspark.sources import tables as T
 from jobspark.streaming import pipelines
@@ -303,17 +303,45 @@ def mark_dead_postings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+BATCH_COLUMNS = [
+    "response_id", "record_pos", "run_id", "source", "company_slug", "page_offset", "source_job_id", "apply_url",
+    "reject_reason", "warnings",
+]
+
+
+def _batch_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Marked postings and run counters for batching, from one pass over the responses.
+
+    Batching reads the validated rows in several branches (ranks, companies,
+    dead ids, counters). The narrow projection batching needs is written once
+    to the shared checkpoint folder, so parsing and validation run once
+    instead of once per branch.
+    """
+    checkpoint_root(spark)
+    validated = P.validated_postings(T.responses(spark, root)).select(*BATCH_COLUMNS).checkpoint()
+    verdicts = links.latest_link_verdicts(T.probes(spark, root))
+    return state.mark_for_state(validated, verdicts), validation.validation_metrics(validated)
+
+
 def company_batches(spark: SparkSession, root: str) -> DataFrame:
-    return batches.company_batches(_marked(spark, root), _metrics(spark, root))
+    marked, metrics = _batch_inputs(spark, root)
+    return batches.company_batches(marked, metrics)
 
 
 def split_batches(spark: SparkSession, root: str) -> DataFrame:
-    return batches.split_batches(_marked(spark, root), _metrics(spark, root), max_rows=500, max_depth=2)
+    marked, metrics = _batch_inputs(spark, root)
+    return batches.split_batches(marked, metrics, max_rows=500, max_depth=2)
 
 
 def _enriched_marked(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched postings with their verdicts, written once to the checkpoint folder.
+
+    Delivery reads them in several branches; materialising them once keeps
+    the text and enrichment work from running per branch.
+    """
+    checkpoint_root(spark)
     enriched = P.enriched_postings(T.responses(spark, root), T.boards(spark, root))
-    return batches.mark_dead_postings(enriched, links.latest_link_verdicts(T.probes(spark, root)))
+    return batches.mark_dead_postings(enriched, links.latest_link_verdicts(T.probes(spark, root))).checkpoint()
 
 
 def deliver_company_batches(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
