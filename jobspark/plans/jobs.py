@@ -288,9 +288,16 @@ def deactivate_postings(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- batches
 
 def _marked(spark: SparkSession, root: str) -> DataFrame:
+    """Valid postings of every run with their link verdict, written once to the checkpoint folder.
+
+    The stored-table jobs read them in many branches (run choice, upserts,
+    dead flags, sweeps, totals); materialising them once keeps JSON parsing,
+    validation and the verdict join from running once per branch.
+    """
+    checkpoint_root(spark)
     validated = P.validated_postings(T.responses(spark, root))
     verdicts = links.latest_link_verdicts(T.probes(spark, root))
-    return state.mark_for_state(validated, verdicts)
+    return state.mark_for_state(validated, verdicts).checkpoint()
 
 
 def _metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +327,7 @@ def _batch_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     checkpoint_root(spark)
     validated = P.validated_postings(T.responses(spark, root)).select(*BATCH_COLUMNS).checkpoint()
     verdicts = links.latest_link_verdicts(T.probes(spark, root))
-    return state.mark_for_state(validated, verdicts), validation.validation_metrics(validated)
+    return state.mark_for_state(validated, verdicts).checkpoint(), validation.validation_metrics(validated)
 
 
 def company_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -381,18 +388,19 @@ def export_postings_jsonl(spark: SparkSession, root: str, out_path: str | None =
 
 # ------------------------------------------------------------------ state
 
-def first_run(spark: SparkSession, root: str) -> int:
+def first_run(spark: SparkSession, root: str, marked: DataFrame | None = None) -> int:
     """The first crawl run with valid postings that applying the markers in order would apply."""
     plan = state.run_plan(T.runs(spark, root), T.state(spark, root))
-    with_postings = _marked(spark, root).select("run_id").distinct()
+    marked = _marked(spark, root) if marked is None else marked
+    with_postings = marked.select("run_id").distinct()
     row = plan.join(with_postings, "run_id", "left_semi").orderBy("seq").select("run_id").first()
     return int(row["run_id"]) if row else -1
 
 
 def _single_run(spark: SparkSession, root: str, run_id: int | None = None):
-    run_id = first_run(spark, root) if run_id is None else run_id
-    r = T.responses(spark, root)
     marked = _marked(spark, root)
+    run_id = first_run(spark, root, marked) if run_id is None else run_id
+    r = T.responses(spark, root)
     complete = state.complete_companies(marked, r)
     return run_id, marked, complete
 
