@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,25 +35,26 @@ def build_session(master: str | None = None, app_name: str = "jobspark",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; that setting is always
-    used when present. Only when it is unset (local runs and tests) is a new
-    private folder created and registered for this session.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local session may
+    leave that unset; it then gets one private folder for its lifetime.
     """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="jobspark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not configured:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="jobspark-checkpoints-")
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint root for one job's own files."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, name)
-    if "://" not in root:
-        os.makedirs(root, exist_ok=True)
-        path = tempfile.mkdtemp(prefix=f"{name}-", dir=root)
-    return path
+    """A new folder name under the checkpoint root for one job's own files; no two calls share one.
+
+    The folder is made by the first write to it, so any file system that
+    Spark can write to will do.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
