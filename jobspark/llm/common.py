@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobspark.session import checkpoint_root
+from jobspark.session import checkpoint_root, scratch_path
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +23,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``saved``, but as a Parquet table, so that the planner sees a plain scan with its true size."""
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Merge the groups of ``labels`` that the links a[i]-b[i] connect.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobspark.llm.common import read_documents, saved
+from jobspark.llm.common import read_documents, saved, stored
 
 #: Ranges that the splitters cut, a power of two, and keys sampled for each.
 RANGES = 1024
@@ -55,7 +55,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, ranges: int = RANGES) -> Da
     drawn = rows.where(draw * total < F.col("size") * ranges * SAMPLES_PER_RANGE).select("key")
     cuts = drawn.select("key", F.ntile(ranges).over(Window.orderBy("key")).alias("part"))
     splitters = [r["key"] for r in cuts.groupBy("part").agg(F.min("key").alias("key")).orderBy("key").collect()][1:]
-    placed = saved(rows.withColumn("range", _range_of(F.col("key"), sorted(set(splitters)))))
+    placed = stored(rows.withColumn("range", _range_of(F.col("key"), sorted(set(splitters)))))
 
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = placed.groupBy("range").agg(F.sum("size").alias("bytes"))
