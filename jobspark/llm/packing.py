@@ -54,11 +54,14 @@ class _Ids:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*parts)
-        new = list(new)
+        # Words before a full stop or comma are looked up without it: both always get ids of their own.
+        ended = {p for p in new if p[-1:] in (b".", b",") and p[:-1].isalpha()}
+        new = list(((new - ended) | {p[:-1] for p in ended} | {b".", b","}) - self.known.keys())
         for i in range(0, len(new), 50_000):
             some = new[i:i + 50_000]
             encoded = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
             self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, encoded))
+        self.known.update((p, self.known[p[:-1]] + self.known[p[-1:]]) for p in ended)
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
