@@ -20,7 +20,7 @@ import numpy as np
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.iinfo(np.int64).max
 #: Matrix cells that one step of the search may hold.
-CELLS = 4_000_000
+CELLS = 1_000_000
 
 
 def _hash(symbols: list[int]) -> int:

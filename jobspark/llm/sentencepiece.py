@@ -30,7 +30,7 @@ NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 UNIGRAM, BPE = 1, 2
 #: Parts of text whose ids one Python worker remembers, and the characters that it takes on at once.
 REMEMBERED = 500_000
-AT_ONCE = 4_000_000
+AT_ONCE = 2_000_000
 
 
 class Pieces:
@@ -123,25 +123,33 @@ def _model(spark: SparkSession, path: str):
 
 
 def encode(spark: SparkSession, text: Column, model: str) -> Column:
-    """Array column of piece ids, without begin and end marks; ``model`` is the file's path on the driver.
+    """Struct column of a text's piece ids, without begin and end marks, and whether they give the text back (restored).
 
-    Null and empty texts have no ids.
+    ``model`` is the file's path on the driver. Null and empty texts have no
+    ids. Texts that hold the model's own mark for a space aren't restored.
     """
     sent = _model(spark, model)
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        pieces, out, held, size = _pieces(sent.value), [], [], 0
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        pieces, ids, restored, held, size = _pieces(sent.value), [], [], [], 0
+
+        def flush() -> None:
+            for text, found in zip(held, pieces.encode(held)):
+                ids.append(found)
+                restored.append(pieces.decode(found.tolist()) == text)
+            held.clear()
+
         for text in texts:
             held.append(text or "")
             size += len(held[-1])
             if size > AT_ONCE:
-                out += pieces.encode(held)
-                held, size = [], 0
-        return pd.Series(out + pieces.encode(held))
+                flush()
+                size = 0
+        flush()
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
 
-    # Otherwise Spark may encode again for each use of the column.
-    return encoded.asNondeterministic()(text)
+    return encoded(text)
 
 
 def decode(spark: SparkSession, ids: Column, model: str) -> Column:
@@ -162,7 +170,5 @@ def encoding_report(spark: SparkSession, folder: str, model: str | None = None)
     ``model`` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = read_documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = docs.withColumn("ids", encode(spark, F.col("text"), path))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                        (decode(spark, F.col("ids"), path) == F.col("text")).alias("restored"))
+    coded = read_documents(spark, folder).select("doc_id", encode(spark, F.col("text"), path).alias("c"))
+    return coded.select("doc_id", F.size("c.ids").cast("long").alias("n_tokens"), "c.ids", "c.restored")

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from jobspark.llm.common import read_documents, saved, stored
 
 LENGTH = 400
-GRAM = 32
+#: Long enough that few grams return by chance, short enough that few positions are sampled.
+GRAM = 128
 #: Starts in a run at most; longer ones, in texts that repeat themselves, are cut.
 LONGEST_RUN = 512
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -51,8 +52,9 @@ def hashes(text: np.ndarray, length: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def runs(text: bytes, length: int = LENGTH, gram: int = GRAM) -> list[tuple[int, int, int, bool]]:
+def runs(text: bytes, length: int = LENGTH) -> list[tuple[int, int, int, bool]]:
     """Runs of starts whose strings share their smallest gram: (name, start, starts, whether the gram is there twice)."""
+    gram = min(GRAM, length // 2)
     if len(text) < length:
         return []
     grams = hashes(np.frombuffer(text, np.uint8), gram)
