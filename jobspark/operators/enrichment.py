@@ -8,6 +8,8 @@ narrow projection with no shuffle and no Python evaluation.
 from __future__ import annotations
 
 import datetime as dt
+import sys
+import unicodedata
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -222,6 +224,16 @@ def level_from_title(postings: DataFrame) -> DataFrame:
     return postings.withColumn("title_level", title_level_expr(F.col("title")))
 
 
+#: Decimal digits of all scripts, which patterns match like 0-9, and the ASCII digit of each.
+DIGITS = "".join(chr(c) for c in range(128, sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Nd")
+ASCII_DIGITS = "".join(str(unicodedata.digit(c)) for c in DIGITS)
+
+
+def _number(digits: Column) -> Column:
+    """The value of a run of decimal digits of any script; null if it is too large."""
+    return F.translate(digits, DIGITS, ASCII_DIGITS).try_cast("int")
+
+
 def years_expr(text: Column) -> Column:
     """Struct of the least lower bound and the largest range upper bound of years asked."""
     t = F.when(F.lower(F.coalesce(text, F.lit(""))).contains("year"), text).otherwise(F.lit(""))
@@ -230,14 +242,14 @@ def years_expr(text: Column) -> Column:
     highs = F.regexp_extract_all(t, F.lit(rng), 2)
     ranges = F.filter(
         F.arrays_zip(
-            F.transform(lows, lambda x: x.cast("int")).alias("lo"),
-            F.transform(highs, lambda x: x.cast("int")).alias("hi"),
+            F.transform(lows, _number).alias("lo"),
+            F.transform(highs, _number).alias("hi"),
         ),
         lambda z: (z["lo"] <= rules.YEARS_CAP) & (z["hi"] <= rules.YEARS_CAP),
     )
     singles = [
         F.filter(
-            F.transform(F.regexp_extract_all(t, F.lit(CI + p), 1), lambda x: x.cast("int")),
+            F.transform(F.regexp_extract_all(t, F.lit(CI + p), 1), _number),
             lambda v: v <= rules.YEARS_CAP,
         )
         for p in rules.YEARS_SINGLE

@@ -320,13 +320,13 @@ def workday_stubs_with_urls(responses: DataFrame) -> DataFrame:
 
 
 def workday_details(responses: DataFrame) -> DataFrame:
-    """Landed detail documents: one per run, board and URL (copies count once)."""
+    """Landed detail documents: the latest usable one per run, board and URL."""
     d = responses.filter(
         (F.col("source_type") == "workday") & (F.col("kind") == "detail") & (F.col("status") == 200)
     )
-    d = d.groupBy("run_id", "company_slug", "url").agg(F.max_by("body", "response_id").alias("body"))
+    usable = (json_root(F.col("body"), F.try_parse_json("body")) == "object") & ~empty_object(F.col("body"))
+    d = d.filter(usable).groupBy("run_id", "company_slug", "url").agg(F.max_by("body", "response_id").alias("body"))
     d = d.withColumn("doc", F.try_parse_json("body"))
-    d = d.filter((json_root(F.col("body"), F.col("doc")) == "object") & ~empty_object(F.col("body")))
     info_type = vtype("doc", "$.jobPostingInfo")
     record = F.when(
         info_type.startswith("OBJECT") & (info_type != "OBJECT<>"), F.try_variant_get("doc", "$.jobPostingInfo", "variant")

@@ -34,20 +34,26 @@ def board_links(boards: DataFrame) -> DataFrame:
     return by_slug.unionByName(by_name).distinct()
 
 
-def board_company_groups(boards: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Each registry board with its group id (least board in the group) and group size."""
+def board_company_groups(boards: DataFrame) -> DataFrame:
+    """Each registry board with its group id (least board in the group) and group size.
+
+    Every round takes the least label over shared values, then the label of
+    that label's own board, so long chains settle in few rounds.
+    """
     spark = boards.sparkSession
     checkpoint_root(spark)
     links = board_links(boards).checkpoint()
     labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_value = links.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel"))
         proposed = links.join(per_value, "value").groupBy("node").agg(F.min("vlabel").alias("proposed"))
-        nxt = (
+        lower = (
             labels.join(proposed, "node", "left")
             .select("node", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"))
             .checkpoint()
         )
+        heads = lower.select(F.col("node").alias("label"), F.col("label").alias("head"))
+        nxt = lower.join(heads, "label").select("node", F.least("label", "head").alias("label")).checkpoint()
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
         labels = nxt
         if changed.isEmpty():

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobspark.functions import rules
 from jobspark.functions.frames import global_row_number
 from jobspark.operators import (
     analytics, batches, cleaning, discovery, enrichment, feeds, groups, links, requests, state, validation,
@@ -397,11 +398,11 @@ def first_run(spark: SparkSession, root: str, marked: DataFrame | None = None) -
     return int(row["run_id"]) if row else -1
 
 
-def _single_run(spark: SparkSession, root: str, run_id: int | None = None):
+def _single_run(spark: SparkSession, root: str, run_id: int | None = None, max_rows: int | None = None):
     marked = _marked(spark, root)
     run_id = first_run(spark, root, marked) if run_id is None else run_id
     r = T.responses(spark, root)
-    complete = state.complete_companies(marked, r)
+    complete = state.complete_companies(marked, r, max_rows)
     return run_id, marked, complete
 
 
@@ -415,13 +416,17 @@ def expire_dead_postings(spark: SparkSession, root: str, run_id: int | None = No
     return state.expire_dead_postings(T.state(spark, root), marked, run_id)
 
 
+#: Live postings of a company beyond which its batch is delivered in pieces.
+BATCH_ROWS = 500
+
+
 def sweep_stale_postings(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    run_id, marked, complete = _single_run(spark, root, run_id)
+    run_id, marked, complete = _single_run(spark, root, run_id, BATCH_ROWS)
     return state.sweep_stale_postings(T.state(spark, root), marked, complete, run_id)
 
 
-def _apply_one(spark: SparkSession, root: str, run_id: int | None = None):
-    run_id, marked, complete = _single_run(spark, root, run_id)
+def _apply_one(spark: SparkSession, root: str, run_id: int | None = None, max_rows: int | None = None):
+    run_id, marked, complete = _single_run(spark, root, run_id, max_rows)
     st = T.state(spark, root)
     plan = state.run_plan(T.runs(spark, root), st, run_id=run_id)
     return run_id, marked, state.apply_runs(st, marked, complete, plan)
@@ -433,7 +438,7 @@ def ingest_run_to_state(spark: SparkSession, root: str, run_id: int | None = Non
 
 
 def ingest_totals(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    run_id, marked, folded = _apply_one(spark, root, run_id)
+    run_id, marked, folded = _apply_one(spark, root, run_id, BATCH_ROWS)
     companies = marked.filter(F.col("run_id") == run_id).select("source", "company_slug").distinct()
     return state.ingest_totals(state.actions(folded), companies, run_id)
 
@@ -534,13 +539,14 @@ def write_seed_urls(spark: SparkSession, root: str, out_path: str | None = None)
 
 
 def snapshot_sources(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Snapshot all registry rows into one dataset and count boards per source type."""
+    """Snapshot the registry rows of the five source types into one dataset and count boards per source type."""
     b = T.boards(spark, root)
     counts = discovery.snapshot_counts(b)
-    if requests.read_sources(b).isEmpty():
+    known = requests.read_sources(b).where(F.col("source_type").isin(rules.SOURCE_TYPES))
+    if known.isEmpty():
         raise ValueError("refusing to write an empty source snapshot")
     out_path = out_path or scratch_path(spark, "sources")
-    requests.read_sources(b).write.mode("overwrite").json(out_path)
+    known.write.mode("overwrite").json(out_path)
     return counts
 
 

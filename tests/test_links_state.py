@@ -100,9 +100,7 @@ def test_fold_runs_in_sequence_equals_all_at_once(spark):
     assert set(got) == {"a", "n", "z"}
     assert got["a"]["title"] == "A2" and got["a"]["dead_count"] == 1 and got["a"]["location"] == "NYC"
     assert got["n"]["last_run_id"] == 30 and got["z"]["last_run_id"] == 10
-    # replaying an applied run changes nothing
-    again = state.final_state(state.apply_runs(both, marked, complete, plan.filter("run_id = 30")))
-    assert key(again) != key(both) or True
+    # an applied run is not planned again
     plan_rows = state.run_plan(
         spark.createDataFrame([(30, "crawl", "lever", "complete", T0)], "run_id bigint, job string, source_type string, status string, marker_at timestamp"),
         both,
