@@ -29,8 +29,8 @@ PARTS = re.compile(f"{SPACE}{{2,}}[^{SPACE}\n]*|{SPACE}?[^{SPACE}\n]+|{SPACE}|\n
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 UNIGRAM, BPE = 1, 2
 #: Parts of text whose ids one Python worker remembers, and the characters that it takes on at once.
-REMEMBERED = 500_000
-AT_ONCE = 2_000_000
+REMEMBERED = 250_000
+AT_ONCE = 1_000_000
 
 
 class Pieces:
