@@ -18,7 +18,6 @@ position in a few hundred instead of one in eleven.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
