@@ -6,121 +6,174 @@ is named first, such that any two equal strings hold a sampled position at the
 same place; the other suffixes are then merged in by what lies between them
 and the sample. Here the sample follows the text instead of fixed residues: in
 each string it is the short gram with the smallest hash. That leaves one
-position in a few hundred instead of one in eleven.
+position in a hundred or more instead of one in eleven.
 
 1. Each text is cut into runs of starts that share a sampled gram. Runs whose
    name, the gram's hash, occurs only once can't repeat and go no further.
 2. The named runs recurse on longer names: the bytes that all strings of a run
    cover. A run that occurs twice as a whole repeats at every start.
-3. Only where runs share a gram but differ as a whole, their remaining suffixes
-   are merged start by start, and equal neighbours of 400 bytes repeat.
+3. Where runs share a gram but differ as a whole, blocks of 16 starts are
+   compared in the same two steps, first by the bytes that all their strings
+   have in common (the core), then by all that they cover.
+4. Only in blocks with a shared core that differ as a whole, at the edges of
+   repeated passages, the remaining suffixes are merged start by start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobspark.llm.common import read_documents, saved, stored
+from jobspark.llm.common import read_documents, stored
 
 LENGTH = 400
 #: Long enough that few grams return by chance, short enough that few positions are sampled.
 GRAM = 128
-#: Starts in a run at most; longer ones, in texts that repeat themselves, are cut.
-LONGEST_RUN = 512
-BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Starts that are compared together where runs differ.
+BLOCK = 16
+#: Starts of a text that are hashed at once.
+STRETCH = 1 << 18
+BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(400).integers(1, 2**63, 256).astype(np.uint64)
 
 
-def hashes(text: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of all strings of ``length`` bytes in ``text``, put together from those of halves."""
-    n = len(text) - length + 1
-    part, out, used, size, power = BYTES[text], np.zeros(max(n, 0), np.uint64), 0, 1, BASE
-    while n > 0 and size <= length:
-        if length & size:
-            out = out * power + part[used:used + n]
-            used += size
-        if 2 * size <= length:
-            part = part[:-size] * power + part[size:]
-        power, size = power * power, 2 * size
-    out = out * BASE
-    return out ^ (out >> np.uint64(32))
-
-
-def runs(text: bytes, length: int = LENGTH) -> list[tuple[int, int, int, bool]]:
-    """Runs of starts whose strings share their smallest gram: (name, start, starts, whether the gram is there twice)."""
-    gram = min(GRAM, length // 2)
-    if len(text) < length:
-        return []
-    grams = hashes(np.frombuffer(text, np.uint8), gram)
-    width, low, size = length - gram + 1, grams, 1
-    while 2 * size <= width:
-        low, size = np.minimum(low[:-size], low[size:]), 2 * size
-    if size < width:
-        low = np.minimum(low[:len(grams) - width + 1], low[width - size:])
-    cuts = [0, *(np.flatnonzero(low[1:] != low[:-1]) + 1).tolist(), len(low)]
-    out = []
-    for start, end in zip(cuts, cuts[1:]):
-        name = low[start]
-        twice = bool(np.count_nonzero(grams[start:end + width - 1] == name) > 1)
-        out += [(int(name.view(np.int64)), s, min(LONGEST_RUN, end - s), twice) for s in range(start, end, LONGEST_RUN)]
-    return out
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse modulo 2**64."""
+    factors = np.array([[BASE], [pow(BASE, -1, 2**64)]], np.uint64).repeat(size, axis=1)
+    factors[:, 0] = 1
+    return tuple(np.cumprod(factors, axis=1, dtype=np.uint64))
+
+
+class Hashes:
+    """Hashes of any strings in ``text``, from the running sums of its bytes."""
+
+    def __init__(self, text: bytes, most: int):
+        up, self.down = _powers(most + 1)
+        codes = BYTES[np.frombuffer(text, np.uint8)]
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * up[:len(codes)], dtype=np.uint64)])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        out = (self.sums[end] - self.sums[start]) * self.down[start] * np.uint64(BASE)
+        return out ^ (out >> np.uint64(32))
+
+
+def runs(text: bytes, length: int = LENGTH) -> pd.DataFrame:
+    """Runs of starts whose strings have their smallest gram at the same place.
+
+    Columns: at (first start), n (starts), anchor (where the gram is), name
+    (its hash) and whole (hash of all bytes that the run's strings cover).
+    """
+    gram, found = min(GRAM, length // 2), []
+    width = length - gram + 1
+    for base in range(0, len(text) - length + 1, STRETCH):
+        part = text[base:base + STRETCH + length - 1]
+        hashes, places = Hashes(part, STRETCH + length), np.arange(len(part) - gram + 1)
+        grams = hashes(places, places + gram)
+        low, where, size = grams, places, 1
+        while size < width:
+            step = min(size, width - size)
+            smaller = low[step:] < low[:-step]
+            low, where = np.where(smaller, low[step:], low[:-step]), np.where(smaller, where[step:], where[:-step])
+            size += step
+        at = np.concatenate([[0], np.flatnonzero(where[1:] != where[:-1]) + 1])
+        end = np.append(at[1:], len(where))
+        found.append(pd.DataFrame({
+            "at": at + base, "n": end - at, "anchor": where[at] + base, "name": low[at].view(np.int64),
+            "whole": hashes(at, end - 1 + length).view(np.int64)}))
+    return pd.concat(found) if found else pd.DataFrame(columns=["at", "n", "anchor", "name", "whole"])
+
+
+def blocks(text: bytes, at: int, n: int, anchor: int, length: int = LENGTH) -> list[tuple[int, int, int, bytes]]:
+    """The starts of a run in blocks that are laid out from its anchor: (at, shift, core, ends).
+
+    ``core`` is the hash of the bytes that all strings of a full block have in
+    common, ``shift`` the distance to it from the first start, and ``ends``
+    the covered bytes before and after it. The string of start at + i is the
+    core with BLOCK - 1 bytes of ``ends`` from i on around it.
+    """
+    first = anchor - (anchor - np.arange(at, at + n)) // BLOCK * BLOCK - BLOCK + 1
+    cuts = [0, *(np.flatnonzero(first[1:] != first[:-1]) + 1).tolist(), n]
+    low = first[cuts[:-1]]
+    core = Hashes(text[at:at + n - 1 + length], STRETCH + length)(low + BLOCK - 1 - at, low + length - at).view(np.int64)
+    return [(at + a, f + BLOCK - 1 - at - a, c, text[at + a:f + BLOCK - 1] + text[f + length:at + b - 1 + length])
+            for a, b, f, c in zip(cuts, cuts[1:], low.tolist(), core.tolist())]
 
 
 def _text_runs(docs: DataFrame, length: int) -> DataFrame:
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, rows = [], []
+            held, rows = [], 0
             for key, text in zip(batch["key"], batch["text"]):
-                rows += (own := runs(text or b"", length))
-                keys += [key] * len(own)
+                if len(text) >= length:
+                    held.append(runs(text, length).assign(key=key))
+                    rows += len(held[-1])
+                if rows > 200_000:
+                    yield pd.concat(held)
+                    held, rows = [], 0
+            if held:
+                yield pd.concat(held)
+
+    return docs.mapInPandas(found, "key binary, name long, whole long, at int, n int, anchor int")
+
+
+def _run_blocks(texts: DataFrame, length: int) -> DataFrame:
+    columns = ["at", "shift", "core", "ends", "copies", "key"]
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, text, wanted in zip(batch["key"], batch["text"], batch["runs"]):
+                for r in wanted:
+                    rows += [(*b, r["copies"], key) for b in blocks(text, r["at"], r["n"], r["anchor"], length)]
                 if len(rows) > 200_000:
-                    yield pd.DataFrame(rows, columns=["name", "at", "n", "twice"]).assign(key=keys)
-                    keys, rows = [], []
-            yield pd.DataFrame(rows, columns=["name", "at", "n", "twice"]).assign(key=keys)
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
-    return docs.mapInPandas(found, "name long, at int, n int, twice boolean, key binary")
+    return texts.mapInPandas(found, "key binary, at int, shift int, core long, ends binary, copies long")
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where strings that occur elsewhere start in ``docs`` (key, text as bytes; equal texts have equal keys).
 
-    Returns key and found, an array of (at, n, starts): the starts are at +
-    each of ``starts``, or, where that is null, all n from ``at`` on.
+    Returns key and found, an array of (at, n): all n starts from ``at`` on.
     """
-    named = stored(_text_runs(docs, length))
-    shared = named.groupBy("name").agg(F.count("*").alias("times"), F.max("twice").alias("twice")).where("times > 1 or twice")
-    wanted = named.join(shared.select("name"), "name", "left_semi").groupBy("key").agg(
-        F.collect_set(F.struct("at", "n", "name")).alias("runs"))
-
     # Each copy of a text brings its own rows, so that copies count as repeats.
-    piece = F.struct("r.at", "r.n", "r.name", F.substring("text", F.col("r.at") + 1, F.col("r.n") + length - 1).alias("held"))
-    longer = docs.join(wanted, "key").select("key", "text", F.explode("runs").alias("r")).select("key", piece.alias("p"))
-    placed = stored(longer.select("key", "p.*").withColumn("id", F.xxhash64("held", "name")))
-    kinds = saved(placed.groupBy("id").agg(
-        F.count("*").alias("copies"), F.first("name").alias("name"), F.first("n").alias("n")))
-    whole = kinds.where("copies > 1").select("id", F.lit(None).cast("array<int>").alias("starts"))
-
-    # A name needs merging only if one of its runs is still undecided.
-    undecided = kinds.groupBy("name").agg(F.min("copies").alias("least")).where("least = 1").select("name")
-    open_kinds = kinds.join(undecided, "name", "left_semi").select("id", "copies")
-    bodies = placed.select("id", "held").join(open_kinds, "id").groupBy("id").agg(
-        F.first("held").alias("held"), F.first("copies").alias("copies"))
-
-    @F.pandas_udf("array<long>")
-    def suffixes(held: pd.Series) -> pd.Series:
-        return pd.Series([hashes(np.frombuffer(h, np.uint8), length).view(np.int64) for h in held])
-
-    merged = stored(bodies.select("id", "copies", F.posexplode(suffixes("held")).alias("start", "suffix")))
-    equal = merged.groupBy("suffix").agg(F.sum("copies").alias("times")).where("times > 1").select("suffix")
-    some = merged.where("copies = 1").join(equal, "suffix", "left_semi").groupBy("id").agg(
-        F.collect_list("start").alias("starts"))
-    places = placed.select("key", "id", "at", "n").distinct().join(whole.unionByName(some), "id")
-    return places.groupBy("key").agg(F.collect_list(F.struct("at", "n", "starts")).alias("found"))
+    named = stored(_text_runs(docs, length))
+    shared = named.groupBy("name").agg(F.count("*").alias("times")).where("times > 1")
+    kinds = stored(named.join(shared, "name", "left_semi").groupBy("name", "whole").agg(
+        F.count("*").alias("copies"), F.min(F.struct("key", "at", "n", "anchor")).alias("place")))
+    whole_runs = named.join(kinds.where("copies > 1"), ["name", "whole"], "left_semi").select("key", "at", "n").distinct()
+
+    # A name goes on to blocks only if one of its runs is still undecided; one run of each kind stands for all.
+    undecided = kinds.where("copies = 1").select("name").distinct()
+    wanted = kinds.join(undecided, "name", "left_semi").groupBy("place.key").agg(
+        F.collect_list(F.struct("place.at", "place.n", "place.anchor", "copies")).alias("runs"))
+    texts = docs.join(wanted.select("key"), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    cut = stored(_run_blocks(texts.join(wanted, "key"), length).withColumn("id", F.xxhash64("core", "shift", "ends")))
+    kinds = stored(cut.groupBy("id").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("key", "at", "core", "shift", "ends")).alias("b")
+    ).select("id", "copies", "b.*"))
+    whole_blocks = cut.where("copies = 1").join(kinds.where("copies > 1"), "id", "left_semi").select(
+        "key", "at", (F.length("ends") - (BLOCK - 2)).alias("n"))
+
+    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"))
+    edges = kinds.join(mixed.where("kinds > 1 and least = 1"), "core", "left_semi").select(
+        "*", F.explode(F.sequence(F.lit(0), F.length("ends") - (BLOCK - 1))).alias("i"))
+    around = F.substring("ends", F.col("i") + 1, F.lit(BLOCK - 1))
+    merged = stored(edges.select(
+        "key", (F.col("at") + F.col("i")).alias("at"), "copies",
+        F.xxhash64("core", F.col("shift") - F.col("i"), around).alias("suffix")))
+    equal = merged.groupBy("suffix").agg(F.sum("copies").alias("times")).where("times > 1")
+    single = merged.where("copies = 1").join(equal, "suffix", "left_semi").select("key", "at", F.lit(1).alias("n"))
+    places = whole_runs.unionByName(whole_blocks).unionByName(single)
+    return places.groupBy("key").agg(F.collect_list(F.struct("at", "n")).alias("found"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -143,9 +196,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             if places is None or not len(places):
                 out.append((0, 0, text))
                 continue
-            starts = np.concatenate([
-                p["at"] + (np.arange(p["n"]) if p["starts"] is None else np.asarray(p["starts"], np.int64)) for p in places])
-            edges = np.bincount(starts, minlength=len(text) + 1) - np.bincount(starts + length, minlength=len(text) + 1)
+            at, n = (np.array([p[c] for p in places]) for c in ("at", "n"))
+            edges = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + n - 1 + length, minlength=len(text) + 1)
             gone = np.cumsum(edges)[:-1] > 0
             spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
             out.append((int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
