@@ -63,13 +63,14 @@ class Hashes:
         return out ^ (out >> np.uint64(32))
 
 
-def runs(text: bytes, length: int = LENGTH) -> pd.DataFrame:
+def runs(text: bytes, length: int = LENGTH) -> np.ndarray:
     """Runs of starts whose strings have their smallest gram at the same place.
 
-    Columns: at (first start), n (starts), anchor (where the gram is), name
-    (its hash) and whole (hash of all bytes that the run's strings cover).
+    A row for each of name (the gram's hash), whole (hash of all bytes that
+    the run's strings cover), at (first start), n (starts) and anchor (where
+    the gram is).
     """
-    gram, found = min(GRAM, length // 2), []
+    gram, found = min(GRAM, length // 2), [np.empty((5, 0), np.int64)]
     width = length - gram + 1
     for base in range(0, len(text) - length + 1, STRETCH):
         part = text[base:base + STRETCH + length - 1]
@@ -83,10 +84,9 @@ def runs(text: bytes, length: int = LENGTH) -> pd.DataFrame:
             size += step
         at = np.concatenate([[0], np.flatnonzero(where[1:] != where[:-1]) + 1])
         end = np.append(at[1:], len(where))
-        found.append(pd.DataFrame({
-            "at": at + base, "n": end - at, "anchor": where[at] + base, "name": low[at].view(np.int64),
-            "whole": hashes(at, end - 1 + length).view(np.int64)}))
-    return pd.concat(found) if found else pd.DataFrame(columns=["at", "n", "anchor", "name", "whole"])
+        whole = hashes(at, end - 1 + length)
+        found.append(np.stack([low[at].view(np.int64), whole.view(np.int64), at + base, end - at, where[at] + base]))
+    return np.concatenate(found, axis=1)
 
 
 def blocks(text: bytes, at: int, n: int, anchor: int, length: int = LENGTH) -> list[tuple[int, int, int, bytes]]:
@@ -106,18 +106,23 @@ def blocks(text: bytes, at: int, n: int, anchor: int, length: int = LENGTH) -> l
 
 
 def _text_runs(docs: DataFrame, length: int) -> DataFrame:
+    def table(keys: list[bytes], held: list[np.ndarray]) -> pd.DataFrame:
+        rows = np.concatenate([np.empty((5, 0), np.int64), *held], axis=1)
+        out = pd.DataFrame(dict(zip(["name", "whole", "at", "n", "anchor"], rows)))
+        return out.assign(key=np.repeat(np.array(keys, object), [h.shape[1] for h in held]))
+
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held, rows = [], 0
+            keys, held, rows = [], [], 0
             for key, text in zip(batch["key"], batch["text"]):
                 if len(text) >= length:
-                    held.append(runs(text, length).assign(key=key))
-                    rows += len(held[-1])
+                    keys.append(key)
+                    held.append(runs(text, length))
+                    rows += held[-1].shape[1]
                 if rows > 200_000:
-                    yield pd.concat(held)
-                    held, rows = [], 0
-            if held:
-                yield pd.concat(held)
+                    yield table(keys, held)
+                    keys, held, rows = [], [], 0
+            yield table(keys, held)
 
     return docs.mapInPandas(found, "key binary, name long, whole long, at int, n int, anchor int")
 
@@ -147,8 +152,10 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Each copy of a text brings its own rows, so that copies count as repeats.
     named = stored(_text_runs(docs, length))
     shared = named.groupBy("name").agg(F.count("*").alias("times")).where("times > 1")
-    kinds = stored(named.join(shared, "name", "left_semi").groupBy("name", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "at", "n", "anchor")).alias("place")))
+    # Grouped by the pair as one value: rows of a frequent name are then combined before they are dealt out anew.
+    kinds = stored(named.join(shared, "name", "left_semi").groupBy(F.struct("name", "whole").alias("kind")).agg(
+        F.count("*").alias("copies"), F.min(F.struct("key", "at", "n", "anchor")).alias("place")
+    ).select("kind.*", "copies", "place"))
     whole_runs = named.join(kinds.where("copies > 1"), ["name", "whole"], "left_semi").select("key", "at", "n").distinct()
 
     # A name goes on to blocks only if one of its runs is still undecided; one run of each kind stands for all.
