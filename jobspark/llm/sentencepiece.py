@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,8 +30,8 @@ PARTS = re.compile(f"{SPACE}{{2,}}[^{SPACE}\n]*|{SPACE}?[^{SPACE}\n]+|{SPACE}|\n
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 UNIGRAM, BPE = 1, 2
 #: Parts of text whose ids one Python worker remembers, and the characters that it takes on at once.
-REMEMBERED = 250_000
-AT_ONCE = 1_000_000
+REMEMBERED = 700_000
+AT_ONCE = 3_000_000
 
 
 class Pieces:
@@ -130,24 +131,27 @@ def encode(spark: SparkSession, text: Column, model: str) -> Column:
     """
     sent = _model(spark, model)
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        pieces, ids, restored, held, size = _pieces(sent.value), [], [], [], 0
+    # Arrow lists hold the ids as they are; pandas would turn each into a Python object on the way to Spark.
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def encoded(texts: pa.Array) -> pa.Array:
+        pieces, done, held, size = _pieces(sent.value), [], [], 0
 
         def flush() -> None:
-            for text, found in zip(held, pieces.encode(held)):
-                ids.append(found)
-                restored.append(pieces.decode(found.tolist()) == text)
+            found = pieces.encode(held)
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
+            restored = pa.array([pieces.decode(f.tolist()) == text for f, text in zip(found, held)], pa.bool_())
+            done.append(pa.StructArray.from_arrays([ids, restored], ["ids", "restored"]))
             held.clear()
 
         for text in texts:
-            held.append(text or "")
+            held.append(text.as_py() or "")
             size += len(held[-1])
             if size > AT_ONCE:
                 flush()
                 size = 0
         flush()
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
+        return pa.concat_arrays(done)
 
     return encoded(text)
 
