@@ -334,10 +334,19 @@ def workday_details(responses: DataFrame) -> DataFrame:
     return d.select("run_id", "company_slug", F.col("url").alias("detail_url"), F.col("doc"), record.alias("rec"))
 
 
-def workday_records(responses: DataFrame) -> DataFrame:
-    stubs = workday_stubs_with_urls(responses)
-    details = workday_details(responses)
-    df = stubs.join(details, ["run_id", "company_slug", "detail_url"], "inner")
+def workday_records(responses: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Stubs completed by their details.
+
+    With ``earlier``, the responses that landed before these, only the records
+    that are new or whose detail may have changed: stubs and details find each
+    other in whichever order they land.
+    """
+    key = ["run_id", "company_slug", "detail_url"]
+    stubs, details = workday_stubs_with_urls(responses), workday_details(responses)
+    if earlier is not None:
+        stubs = stubs.unionByName(workday_stubs_with_urls(earlier).join(details.select(*key), key, "left_semi"))
+        details = workday_details(earlier.unionByName(responses))
+    df = stubs.join(details, key, "inner")
     req_id = vget("rec", "$.jobReqId")
     last_segment = F.substring_index(F.col("external_path"), "/", -1)
     families = F.coalesce(
@@ -366,14 +375,17 @@ def workday_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def raw_records(responses: DataFrame) -> DataFrame:
-    """All five feeds with their raw vendor fields, one row per listed record."""
+def raw_records(responses: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """All five feeds with their raw vendor fields, one row per listed record.
+
+    ``earlier`` holds Workday responses that landed before (see ``workday_records``).
+    """
     parts = [
         greenhouse_records(responses),
         lever_records(responses),
         ashby_records(responses),
         smartrecruiters_records(responses),
-        workday_records(responses),
+        workday_records(responses, earlier),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -560,7 +560,7 @@ def landed_postings_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "landed")
     path = T.table_path(root, "api_responses")
     pipelines.landed_postings_stream(spark, path, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out/accepted").select(*pipelines.LANDED_COLUMNS)
+    return pipelines.read_landed_postings(spark, f"{base}/out")
 
 
 def link_verdicts_stream(spark: SparkSession, root: str) -> DataFrame:

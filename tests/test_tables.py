@@ -24,6 +24,24 @@ def test_streamed_landing_equals_batch(spark, data_dir):
     assert sorted(map(tuple, streamed.select(*key).collect())) == sorted(map(tuple, batch.select(*key).collect()))
 
 
+def test_workday_details_may_land_before_or_after_their_listings(spark, data_dir, tmp_path):
+    from jobspark.sources import tables
+    from jobspark.streaming import pipelines
+
+    responses = tables.responses(spark, root(data_dir)).filter(F.col("source_type") == "workday").coalesce(1)
+    batch = jobs.validate_postings(spark, root(data_dir)).filter("reject_reason is null and source = 'workday'")
+    expected = sorted(map(tuple, batch.select("response_id", "record_pos", "source_job_id").collect()))
+    assert expected
+    for first, second in (("listing", "detail"), ("detail", "listing")):
+        landing, out = f"{tmp_path}/{first}/landing", f"{tmp_path}/{first}/out"
+        for kind in (first, second):
+            responses.filter(F.col("kind") == kind).write.mode("append").parquet(landing)
+            # Each call starts the stream anew from its checkpoint.
+            pipelines.landed_postings_stream(spark, landing, out, f"{tmp_path}/{first}/checkpoint")
+        got = pipelines.read_landed_postings(spark, out).select("response_id", "record_pos", "source_job_id")
+        assert sorted(map(tuple, got.collect())) == expected
+
+
 def test_streamed_ingestion_equals_batch_fold(spark, data_dir):
     streamed = jobs.ingest_runs_stream(spark, root(data_dir))
     batch = jobs.ingest_runs(spark, root(data_dir))
