@@ -164,6 +164,13 @@ def link_failure_report(audit: DataFrame, state: DataFrame, max_dead: int = 50,
     return top_dead.unionByName(more).unionByName(top_err)
 
 
+def apply_audit(state: DataFrame, audit: DataFrame) -> DataFrame:
+    """The stored table after the audit: postings with a dead link are no longer active."""
+    dead = audit.filter(F.col("status") == "dead").select("id", F.lit(True).alias("_dead")).distinct()
+    active = F.when(F.col("_dead"), F.lit(False)).otherwise(F.col("is_active"))
+    return state.join(dead, "id", "left").withColumn("is_active", active).select(*state.columns)
+
+
 def deactivate_postings(state: DataFrame, audit: DataFrame) -> DataFrame:
     """Stored postings with their activity after the audit; dead links deactivate."""
     a = audit.select("id", (F.col("status") == "dead").alias("_dead"))

@@ -96,9 +96,8 @@ def next_page_requests(responses: DataFrame) -> DataFrame:
         .groupBy("run_id", "source_type", "company_slug", "next_offset")
         .agg(F.min("url").alias("url"))
     )
-    landed = responses.filter(F.col("kind") == "listing").select(
-        "run_id", "source_type", "company_slug", F.coalesce(F.col("page_offset"), F.lit(0)).alias("next_offset")
-    ).distinct()
+    # A page that failed or can't be read hasn't landed and is asked for again.
+    landed = pages.select("run_id", "source_type", "company_slug", offset.alias("next_offset")).distinct()
     out = wanted.join(landed, ["run_id", "source_type", "company_slug", "next_offset"], "left_anti")
     return out.select("run_id", "source_type", "company_slug", "next_offset", url.alias("url"))
 
@@ -248,8 +247,7 @@ grouped AS (
   GROUP BY run_id, source_type, company_slug, next_offset
 ),
 landed AS (
-  SELECT DISTINCT run_id, source_type, company_slug, coalesce(page_offset, 0) AS next_offset
-  FROM api_responses WHERE kind = 'listing'
+  SELECT DISTINCT run_id, source_type, company_slug, page_offset AS next_offset FROM pages
 )
 SELECT g.run_id, g.source_type, g.company_slug, g.next_offset,
   CASE WHEN g.source_type = 'workday' THEN g.url

@@ -23,6 +23,12 @@ from jobspark.streaming import pipelines
 AS_OF = P.AS_OF
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table at ``path``, replacing what is there, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ------------------------------------------------------------------ feeds
 
 def greenhouse_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -49,8 +55,9 @@ def workday_postings(spark: SparkSession, root: str) -> DataFrame:
     return feeds.workday_postings(T.responses(spark, root))
 
 
-def bad_responses(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.bad_responses(T.responses(spark, root))
+def bad_responses(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the quarantined responses and return them."""
+    return _written(feeds.bad_responses(T.responses(spark, root)), out_path or scratch_path(spark, "quarantine"))
 
 
 def all_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -270,20 +277,34 @@ def active_postings(spark: SparkSession, root: str) -> DataFrame:
     return links.active_postings(T.state(spark, root))
 
 
-def audit_active_links(spark: SparkSession, root: str) -> DataFrame:
+def _audit(spark: SparkSession, root: str) -> DataFrame:
     return links.audit_active_links(T.state(spark, root), T.probes(spark, root), T.runs(spark, root))
 
 
+def audit_active_links(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Audit the links of active postings and return the verdicts.
+
+    Writes verdicts, summary, failures and the stored table after
+    deactivation (state), each to a folder of that name under ``out_path``.
+    """
+    out_path, stored = out_path or scratch_path(spark, "audit"), T.state(spark, root)
+    audit = _written(_audit(spark, root), f"{out_path}/verdicts")
+    links.link_health_summary(audit).write.mode("overwrite").parquet(f"{out_path}/summary")
+    links.link_failure_report(audit, stored).write.mode("overwrite").parquet(f"{out_path}/failures")
+    links.apply_audit(stored, audit).write.mode("overwrite").parquet(f"{out_path}/state")
+    return audit
+
+
 def link_health_summary(spark: SparkSession, root: str) -> DataFrame:
-    return links.link_health_summary(audit_active_links(spark, root))
+    return links.link_health_summary(_audit(spark, root))
 
 
 def link_failure_report(spark: SparkSession, root: str) -> DataFrame:
-    return links.link_failure_report(audit_active_links(spark, root), T.state(spark, root))
+    return links.link_failure_report(_audit(spark, root), T.state(spark, root))
 
 
 def deactivate_postings(spark: SparkSession, root: str) -> DataFrame:
-    return links.deactivate_postings(T.state(spark, root), audit_active_links(spark, root))
+    return links.deactivate_postings(T.state(spark, root), _audit(spark, root))
 
 
 # ---------------------------------------------------------------- batches
@@ -432,15 +453,27 @@ def _apply_one(spark: SparkSession, root: str, run_id: int | None = None, max_ro
     return run_id, marked, state.apply_runs(st, marked, complete, plan)
 
 
-def ingest_run_to_state(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    _, _, folded = _apply_one(spark, root, run_id)
-    return state.final_state(folded)
+def _totals(run_id: int, marked: DataFrame, folded: DataFrame) -> DataFrame:
+    companies = marked.filter(F.col("run_id") == run_id).select("source", "company_slug").distinct()
+    return state.ingest_totals(state.actions(folded), companies, run_id)
+
+
+def ingest_run_to_state(spark: SparkSession, root: str, run_id: int | None = None,
+                        out_path: str | None = None) -> DataFrame:
+    """Apply one run to the stored table and return the table's new snapshot.
+
+    The counts per company go to ``totals`` under ``out_path`` first; the
+    snapshot in ``state`` is published last, by Spark's commit marker.
+    """
+    out_path = out_path or scratch_path(spark, "ingested")
+    run_id, marked, folded = _apply_one(spark, root, run_id)
+    folded = folded.checkpoint()
+    _totals(run_id, marked, folded).write.mode("overwrite").parquet(f"{out_path}/totals")
+    return _written(state.final_state(folded), f"{out_path}/state")
 
 
 def ingest_totals(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    run_id, marked, folded = _apply_one(spark, root, run_id, BATCH_ROWS)
-    companies = marked.filter(F.col("run_id") == run_id).select("source", "company_slug").distinct()
-    return state.ingest_totals(state.actions(folded), companies, run_id)
+    return _totals(*_apply_one(spark, root, run_id, BATCH_ROWS))
 
 
 def ingest_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -490,7 +523,7 @@ def validate_boards(spark: SparkSession, root: str) -> DataFrame:
     return discovery.validate_boards(_boards_found(spark, root), T.responses(spark, root))
 
 
-def register_boards(spark: SparkSession, root: str) -> DataFrame:
+def _registered(spark: SparkSession, root: str) -> DataFrame:
     found = _boards_found(spark, root)
     valid = discovery.validate_boards(found, T.responses(spark, root)).filter(F.col("valid")).select(
         "source_type", "company_slug"
@@ -499,8 +532,15 @@ def register_boards(spark: SparkSession, root: str) -> DataFrame:
     return discovery.register_boards(candidates, requests.read_sources(T.boards(spark, root)), ORIGIN)
 
 
+def register_boards(spark: SparkSession, root: str, registry_path: str | None = None) -> DataFrame:
+    """Label valid discovered boards and append the new ones to the registry's additions at ``registry_path``."""
+    registered = _registered(spark, root)
+    discovery.append_boards(registered.filter(F.col("status") == "new"), registry_path or scratch_path(spark, "registry"))
+    return registered
+
+
 def activate_boards(spark: SparkSession, root: str) -> DataFrame:
-    return discovery.activate_boards(requests.read_sources(T.boards(spark, root)), register_boards(spark, root))
+    return discovery.activate_boards(requests.read_sources(T.boards(spark, root)), _registered(spark, root))
 
 
 def discovery_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -509,18 +549,30 @@ def discovery_funnel(spark: SparkSession, root: str) -> DataFrame:
     classified = discovery.classify_board_links(urls)
     found = discovery.dedupe_boards(classified)
     validated = discovery.validate_boards(found, T.responses(spark, root))
-    return discovery.discovery_funnel(lists, urls, classified, found, validated, register_boards(spark, root))
+    return discovery.discovery_funnel(lists, urls, classified, found, validated, _registered(spark, root))
 
 
-def discover_boards_weekly(spark: SparkSession, root: str) -> DataFrame:
+def discover_boards_weekly(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The weekly discovery run; returns what became of every board found.
+
+    New boards are appended to ``registry`` under ``out_path``, and the counts
+    of each step replace those in ``funnel``.
+    """
+    out_path = out_path or scratch_path(spark, "discovery")
     found = _boards_found(spark, root)
     validated = discovery.validate_boards(found, T.responses(spark, root))
-    return discovery.discovery_report(found, validated, requests.read_sources(T.boards(spark, root)), ORIGIN)
+    report = discovery.discovery_report(found, validated, requests.read_sources(T.boards(spark, root)), ORIGIN)
+    discovery.append_boards(report.filter(F.col("status") == "validated"), f"{out_path}/registry")
+    discovery_funnel(spark, root).write.mode("overwrite").parquet(f"{out_path}/funnel")
+    return report
 
 
-def seed_boards_from_file(spark: SparkSession, root: str) -> DataFrame:
+def seed_boards_from_file(spark: SparkSession, root: str, registry_path: str | None = None) -> DataFrame:
+    """Append the seed files' new boards to the registry's additions at ``registry_path``; returns counts per file."""
     lines = T.seed_lines(spark, root)
     urls = discovery.read_seed_urls(lines)
+    new = discovery.new_seed_boards(urls, requests.read_sources(T.boards(spark, root)))
+    discovery.append_boards(new, registry_path or scratch_path(spark, "registry"))
     return discovery.seed_counts(urls, T.boards(spark, root), lines)
 
 

@@ -19,6 +19,10 @@ def _pages(responses):
         # the same page landed twice asks only once
         {"response_id": 9, "source_type": "workday", "company_slug": "acme", "url": WD, "page_offset": 20,
          "body": json.dumps({"total": 45, "jobPostings": [stub]})},
+        # a next page that failed is asked for again
+        {"source_type": "workday", "company_slug": "retry", "url": WD, "page_offset": 0,
+         "body": json.dumps({"total": 30, "jobPostings": [stub]})},
+        {"source_type": "workday", "company_slug": "retry", "url": WD, "page_offset": 20, "status": 429, "body": None},
         # exactly one page of jobs: nothing further
         {"source_type": "workday", "company_slug": "solo", "url": WD, "page_offset": 0,
          "body": json.dumps({"total": 20, "jobPostings": [stub]})},
@@ -45,6 +49,7 @@ def test_next_pages_follow_totals_and_full_pages(responses):
         (2026050110, "smartrecruiters", "bolt", 100,
          "https://api.smartrecruiters.com/v1/companies/bolt/postings?limit=100&offset=100"),
         (2026050110, "workday", "acme", 40, WD),
+        (2026050110, "workday", "retry", 20, WD),
         (2026050210, "workday", "acme", 20, WD),
     ]
 
