@@ -151,7 +151,8 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     # Each copy of a text brings its own rows, so that copies count as repeats.
     named = stored(_text_runs(docs, length))
-    shared = named.groupBy("name").agg(F.count("*").alias("times")).where("times > 1")
+    # A table of its own, so that the join is free to split a frequent name or to send this side to all.
+    shared = stored(named.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name"))
     # Grouped by the pair as one value: rows of a frequent name are then combined before they are dealt out anew.
     kinds = stored(named.join(shared, "name", "left_semi").groupBy(F.struct("name", "whole").alias("kind")).agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "at", "n", "anchor")).alias("place")
