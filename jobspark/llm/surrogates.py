@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 import secrets
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,13 +58,33 @@ KINDS: dict[str, tuple[str, re.Pattern]] = {
 DIGIT = re.compile(r"\d")
 
 
+def _check_sum(digits: list[int]) -> int:
+    """Luhn sum of a card number; a multiple of ten if the number is valid."""
+    doubled = [d * (2 if i % 2 else 1) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled)
+
+
+def _matches(kind: str, pattern: re.Pattern, text: str) -> Iterator[re.Match]:
+    """Matches of a kind's pattern; for cards, only numbers whose check digit is right."""
+    if kind != "card":
+        yield from pattern.finditer(text)
+        return
+    at = 0
+    while m := pattern.search(text, at):
+        valid = _check_sum([int(c) for c in m.group() if c.isdecimal()]) % 10 == 0
+        # A card may begin at a later group of digits that are none from the first on.
+        at = m.end() if valid else m.start() + 1
+        if valid:
+            yield m
+
+
 def find(text: str) -> list[tuple[int, int, str]]:
     """Details of a text as (start, end, kind); where two overlap, the one that begins first, then the longer, counts."""
     found, digits = [], DIGIT.search(text)
     for kind, (literal, pattern) in KINDS.items():
         if literal in text and (digits or kind in ("email", "name")):
             group = "it" if "it" in pattern.groupindex else 0
-            found += [(*m.span(group), kind) for m in pattern.finditer(text)]
+            found += [(*m.span(group), kind) for m in _matches(kind, pattern, text)]
     out: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found, key=lambda f: (f[0], -f[1])):
         if not out or start >= out[-1][1]:
@@ -125,8 +146,8 @@ def surrogate(key: bytes, kind: str, detail: str, draw: int = 0) -> str:
             out.append(c)
     if kind == "card":
         places = [i for i, c in enumerate(out) if c.isdecimal()]
-        doubled = [int(out[i]) * (2 if k % 2 else 1) for k, i in enumerate(reversed(places))][1:]
-        out[places[-1]] = str(-sum(d - 9 if d > 9 else d for d in doubled) % 10)
+        out[places[-1]] = "0"
+        out[places[-1]] = str(-_check_sum([int(out[i]) for i in places]) % 10)
     return "".join(out)
 
 
