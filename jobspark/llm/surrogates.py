@@ -1,10 +1,12 @@
 """Replace personal data by keyed surrogates of the same kind and form.
 
-The same detail always gets the same surrogate, so what belonged together
-still does, and different details never share one. A surrogate follows from a
-secret key and the detail itself. All details of the corpus are gathered once,
-each with its first surrogate; those whose surrogate collides with another, or
-is itself a real detail of the corpus, draw again until all are distinct.
+The same detail always gets the same surrogate, however it is written, so what
+belonged together still does, and different details never share one. Given and
+family names are details of their own, so people keep them under any title. A
+surrogate follows from a secret key and the detail itself, and takes the form
+of each mention. All details of the corpus are gathered once, each with its
+first surrogate; those whose surrogate collides with another, or is itself a
+real detail of the corpus, draw again until all are distinct.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ SYLLABLES = {
     "latin": ["ba", "den", "fa", "gor", "hal", "kin", "lo", "mar", "nel", "per", "ros", "san", "tor", "val", "wen", "zi"],
     "cyrillic": ["ба", "вен", "гор", "дан", "за", "кол", "лу", "мар", "нев", "пол", "рог", "сан", "тор", "фед", "хар", "чер"],
 }
+#: Kinds that are written with different separators.
+SPACED = ("card", "iban", "phone", "ssn")
 WORD = r"[^\W\d_]"
 NAME = rf"[A-ZÀ-ÞА-Я]{WORD}+(?:-[A-ZÀ-ÞА-Я]{WORD}+)?"
 
@@ -56,6 +60,11 @@ KINDS: dict[str, tuple[str, re.Pattern]] = {
     "name": ("", re.compile(rf"(?<!\w)(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? (?P<it>{NAME}(?: {NAME})?)")),
 }
 DIGIT = re.compile(r"\d")
+CAPITALISED = re.compile(rf"(?<!\w){NAME}(?!\w)")
+#: Words outside addresses and the like.
+PLAIN_WORD = re.compile(rf"(?<![\w.@/+-]){WORD}+(?![\w@/+-]|\.\w)")
+#: A plus sign and the country code of a phone number.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 
 
 def _check_sum(digits: list[int]) -> int:
@@ -78,34 +87,99 @@ def _matches(kind: str, pattern: re.Pattern, text: str) -> Iterator[re.Match]:
             yield m
 
 
+def _names(text: str, titled: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    """All mentions of the names that stand after a title somewhere in the text, with or without one.
+
+    A part of a name that the text also has as a word in lower case only counts
+    after a title or within the full name.
+    """
+    given, family, full, found = {}, set(), {}, []
+    for start, end in titled:
+        title = text[:start].rstrip(" .").rpartition(" ")[2].rpartition("\n")[2]
+        gender = next((g for g, titles in TITLES.items() if title in titles), "n")
+        found.append((start, end, f"name_{gender}"))
+        first, _, last = text[start:end].lower().rpartition(" ")
+        family.add(last)
+        if first:
+            given[first] = min(gender, given.get(first, "n"))
+            full[f"{first} {last}"] = given[first]
+    # A single word after a title may be the given name of someone whom the text names in full.
+    family -= given.keys() - {name.rpartition(" ")[2] for name in full}
+    found = [(a, b, f"given{k[4:]}" if (w := text[a:b].lower()) in given and w not in family else k) for a, b, k in found]
+    plain = set(PLAIN_WORD.findall(text))
+    words = list(CAPITALISED.finditer(text))
+    for word, after in zip(words, [*words[1:], None]):
+        start, end = word.span()
+        if after and after.start() == end + 1 and (gender := full.get(text[start:after.end()].lower())):
+            found.append((start, after.end(), f"name_{gender}"))
+        elif (name := word.group().lower()) in plain:
+            continue
+        elif name in family:
+            found.append((start, end, "name_n"))
+        elif name in given:
+            found.append((start, end, f"given_{given[name]}"))
+    return found
+
+
 def find(text: str) -> list[tuple[int, int, str]]:
     """Details of a text as (start, end, kind); where two overlap, the one that begins first, then the longer, counts."""
     found, digits = [], DIGIT.search(text)
     for kind, (literal, pattern) in KINDS.items():
         if literal in text and (digits or kind in ("email", "name")):
             group = "it" if "it" in pattern.groupindex else 0
-            found += [(*m.span(group), kind) for m in _matches(kind, pattern, text)]
+            spans = [m.span(group) for m in _matches(kind, pattern, text)]
+            found += (_names(text, spans) if spans else []) if kind == "name" else [(*span, kind) for span in spans]
     out: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found, key=lambda f: (f[0], -f[1])):
         if not out or start >= out[-1][1]:
-            if kind == "name":
-                title = text[:start].rstrip(" .").rpartition(" ")[2].rpartition("\n")[2]
-                kind += next((f"_{g}" for g, titles in TITLES.items() if title in titles), "_n")
             out.append((start, end, kind))
     return out
 
 
+def named(kind: str, mention: str) -> list[tuple[str, str]]:
+    """What a mention stands for, as (kind, detail) in a form that all its spellings share; a full name has two parts."""
+    if kind.startswith(("name", "given")):
+        first, _, last = mention.lower().rpartition(" ")
+        if kind.startswith("given"):
+            return [(kind, last)]
+        return [(f"given{kind[4:]}", first)] * bool(first) + [("family", last)]
+    if kind == "email":
+        return [(kind, "".join(low if len(low := c.lower()) == 1 else c for c in mention))]
+    if kind in SPACED:
+        # Phone numbers without a country code are only found in their North American form.
+        sign = "" if kind != "phone" else "+" if mention[0] == "+" else "+1"
+        return [(kind, sign + "".join(c for c in mention if c.isalnum()))]
+    return [(kind, mention)]
+
+
+def laid_out(kind: str, mention: str, new: list[str]) -> str:
+    """The surrogates of what a mention stands for, in the mention's separators and case."""
+    if kind.startswith(("name", "given")):
+        return " ".join(new).upper() if mention.isupper() else " ".join(new).title()
+    if kind == "email":
+        return "".join(n.upper() if c.isupper() else n for n, c in zip(new[0], mention))
+    if kind in SPACED:
+        left = [c for c in new[0] if c.isalnum()]
+        return "".join(left.pop() if c.isalnum() else c for c in reversed(mention))[::-1]
+    return new[0]
+
+
 def _stream(key: bytes, kind: str, detail: str, draw: int) -> int:
     text = f"{kind}\0{draw}\0{detail}".encode()
     return int.from_bytes(hashlib.blake2b(text, key=key, digest_size=64).digest(), "big")
 
 
 def surrogate(key: bytes, kind: str, detail: str, draw: int = 0) -> str:
-    """The surrogate number ``draw`` of a detail. It has the detail's kind, length, separators, case and script.
+    """The surrogate number ``draw`` of a mention. It has the mention's kind, length, separators, case and script.
 
     Cards keep a valid check digit, addresses of hosts stay addresses, and
     names match in gender, script and number of parts.
     """
+    return laid_out(kind, detail, [_drawn(key, *it, draw) for it in named(kind, detail)])
+
+
+def _drawn(key: bytes, kind: str, detail: str, draw: int) -> str:
+    """The surrogate number ``draw`` of a detail as ``named`` gives it, in the same form."""
     # After some collisions there may be too few surrogates of this form left, so they get longer.
     longer = max(0, draw - 2)
     number = _stream(key, kind, detail, draw)
@@ -117,19 +191,21 @@ def surrogate(key: bytes, kind: str, detail: str, draw: int = 0) -> str:
         number, out = divmod(number, n)
         return out
 
-    if kind.startswith("name"):
+    if kind == "family" or kind.startswith("given"):
         script = "cyrillic" if re.search("[а-яА-Я]", detail) else "latin"
-        gender = kind[-1] if kind[-1] in "fm" else "fm"[take(2)]
         syllables = SYLLABLES[script]
-        family = "".join(syllables[take(len(syllables))] for _ in range(4 + longer)).capitalize()
-        given = GIVEN[script][gender]
-        return f"{given[take(len(given))]} {family}" if " " in detail else family
+        made = lambda n: "".join(syllables[take(len(syllables))] for _ in range(n))
+        if kind == "family":
+            return made(4 + longer)
+        given = GIVEN[script][kind[-1] if kind[-1] in "fm" else "fm"[take(2)]]
+        # There are few given names, so after a collision they become double names.
+        return given[take(len(given))].lower() + (f"-{made(2 * draw)}" if draw else "")
     if kind == "ip":
         return ".".join(str(1 + take(254)) for _ in range(4))
     hexadecimal = re.fullmatch("[0-9a-f]+", detail) and re.search("[a-f]", detail)
     keep = {"email": detail.rfind("."), "cloud_key": 4, "iban": 2, "card": 1}.get(kind, 0)
-    if kind == "phone" and detail[0] == "+":
-        keep = len(re.match(r"\+\d+", detail).group()) if re.match(r"\+\d{1,3}\D", detail) else 3
+    if kind == "phone":
+        keep = COUNTRY.match(detail).end()
     out = []
     for i, c in enumerate("0" * longer + detail if kind == "secret" else detail):
         if i < keep and kind != "email" or i >= keep and kind == "email":
@@ -152,24 +228,30 @@ def surrogate(key: bytes, kind: str, detail: str, draw: int = 0) -> str:
 
 
 def details(text: Column) -> Column:
-    """Array column of the different details of a text: kind and detail."""
+    """Array column of the different details of a text: kind and detail, as ``named`` gives them."""
 
     @F.pandas_udf("array<struct<kind:string,detail:string>>")
     def listed(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": k, "detail": d} for k, d in sorted({(k, t[a:b]) for a, b, k in find(t)})] if t else []
-                          for t in texts])
+        return pd.Series([[{"kind": k, "detail": d} for k, d in sorted({it for a, b, k in find(t) for it in named(k, t[a:b])})]
+                          if t else [] for t in texts])
 
     return listed(text)
 
 
 def distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
-    """Surrogates of all different details of ``found`` (kind, detail), no two alike and none a real detail."""
+    """Surrogates of all different details of ``found`` (kind, detail), no two alike and none a real detail.
+
+    Given names of unknown gender share the surrogate of the same name with a known one.
+    """
 
     @F.pandas_udf("string")
     def drawn(kind: pd.Series, detail: pd.Series, draw: pd.Series) -> pd.Series:
-        return pd.Series([surrogate(key, k, d, int(n)) for k, d, n in zip(kind, detail, draw)], dtype=object)
+        return pd.Series([_drawn(key, k, d, int(n)) for k, d, n in zip(kind, detail, draw)], dtype=object)
 
-    real = saved(found.groupBy("kind", "detail").count().drop("count"))
+    gendered = F.min(F.when(F.col("kind").isin("given_f", "given_m"), F.col("kind"))).over(Window.partitionBy("detail"))
+    same = F.when(F.col("kind") == "given_n", gendered)
+    listed = saved(found.groupBy("kind", "detail").count().drop("count").withColumn("same", same))
+    real = listed.where("same IS NULL").drop("same")
     held, draw = saved(real.withColumn("surrogate", drawn("kind", "detail", F.lit(0)))), 0
     while True:
         first = Window.partitionBy("surrogate").orderBy("kind", "detail")
@@ -177,7 +259,8 @@ def distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
         judged = held.withColumn("turn", F.row_number().over(first)).join(known, "surrogate", "left")
         judged = saved(judged.withColumn("clash", (F.col("turn") > 1) | F.col("real").isNotNull()))
         if judged.where("clash").isEmpty():
-            return held
+            shared = held.select(F.col("kind").alias("same"), "detail", "surrogate")
+            return held.unionByName(listed.join(shared, ["same", "detail"]).select("kind", "detail", "surrogate"))
         draw += 1
         again = F.when(F.col("clash"), drawn("kind", "detail", F.lit(draw))).otherwise(F.col("surrogate"))
         held = saved(judged.select("kind", "detail", again.alias("surrogate")))
@@ -205,7 +288,8 @@ def replace_details(docs: DataFrame, key: bytes) -> DataFrame:
             parts, at, n = [], 0, 0
             pairs = dict(pairs) if pairs is not None else {}
             for start, end, kind in find(text) if text and pairs else ():
-                parts += [text[at:start], pairs[f"{kind}\0{text[start:end]}"]]
+                mention = text[start:end]
+                parts += [text[at:start], laid_out(kind, mention, [pairs["\0".join(it)] for it in named(kind, mention)])]
                 at, n = end, n + 1
             out.append("".join([*parts, text[at:]]) if n else None)
             counts.append(n)
