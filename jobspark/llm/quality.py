@@ -165,7 +165,9 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> T
         F.col("doc_id").alias("_id"), "quality").dropDuplicates(["_id"])
     chosen = rated.orderBy(F.xxhash64("_id"), "_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    shown = rows.select("quality", tree_statistics(F.col("text")).alias("x")).toPandas()
+    # Where ids repeat, more documents than labels meet here.
+    measured = rows.select("_id", "quality", tree_statistics(F.col("text")).alias("x"))
+    shown = measured.orderBy(F.xxhash64("_id"), "_id", "x").limit(sample).toPandas()
     x = np.array(shown["x"].tolist(), float).reshape(-1, len(FEATURES))
     return fit(x, shown["quality"].to_numpy(float), list(FEATURES.values()))
 
