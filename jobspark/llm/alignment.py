@@ -32,7 +32,7 @@ from jobspark.llm.pieces import byte_pieces
 #: How the byte-level vocabulary splits a text before it merges bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of text that a Python worker takes on at once, and products that it adds up at once.
-AT_ONCE = 1_500_000
+AT_ONCE = 500_000
 TERMS = 4_000_000
 #: Frequent pairs of token ids whose counts are sent to all executors; the counts of all others are joined.
 FREQUENT = 1_000_000
@@ -98,7 +98,8 @@ class Alignment:
     @cached_property
     def groups(self) -> tuple[np.ndarray, np.ndarray]:
         """The group of each token, for either tokenizer."""
-        return tuple(np.searchsorted(last, np.arange(len(ids))) for last, ids in zip(self.links, (self.a, self.b)))
+        return tuple(np.cumsum(np.bincount(last + 1, minlength=len(ids) + 1))[:len(ids)]
+                     for last, ids in zip(self.links, (self.a, self.b)))
 
     def shared_groups(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """All pairs of tokens of the same group, in blocks: tokens by groups times groups by tokens."""
@@ -154,10 +155,10 @@ class Tokenizers:
         """Ids of each text by A, with a space in front, and by B; none where their bytes aren't those of the text."""
         none, out = np.zeros(0, np.int64), []
         for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
-            a = self.a.encode_ordinary(" " + text) if text else []
-            whole = (" " + text).encode() if text else b""
-            same = b"".join([self.b_bytes[i] for i in b]) == whole == b"".join([self.a_bytes[i] for i in a])
-            out.append((np.array(a, np.int64), np.array(b, np.int64)) if same and text else (none, none))
+            # Bytes always come back from A; B may have changed characters or white space.
+            same = bool(text) and b"".join([self.b_bytes[i] for i in b]) == (" " + text).encode()
+            a = self.a.encode_ordinary(" " + text) if same else []
+            out.append((np.array(a, np.int64), np.array(b, np.int64)) if same else (none, none))
         return out
 
     def align(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> Alignment:
@@ -213,31 +214,37 @@ def align(spark: SparkSession, text: Column, tokenizer: str, model: str) -> Colu
     return aligned(text)
 
 
-def _digests(spark: SparkSession, text: Column, tokenizer: str, model: str) -> Column:
-    """Struct column: the counts of a text's alignment, a digest of its groups, and its links as pairs of ids."""
-    sent = _sent(spark, tokenizer, model)
-
-    @F.pandas_udf("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>")
-    def digested(texts: pd.Series) -> pd.DataFrame:
-        both, out = _tokenizers(*sent.value), []
-        for part in _in_parts(texts):
-            encoded = both.encode(part)
-            found = both.align(encoded)
-            i, j = found.links
-            until = np.searchsorted(i, np.cumsum([len(a) for a, _ in encoded]))
-            of_text = np.repeat(np.arange(len(part)), np.diff(until, prepend=0))
-            size = len(both.a_bytes) * len(both.b_bytes)
-            pairs = np.sort(of_text * size + found.a[i] * len(both.b_bytes) + found.b[j]) % size
-            written, ends = found.written()
-            start = at = 0
-            for (a, b), end in zip(encoded, until.tolist()):
-                stop = int(ends[end - 1]) if end > start else at
-                digest = hashlib.sha256(written[at:stop - 1].tobytes()).hexdigest() if len(a) else ""
-                out.append((len(a), len(b), end - start, end - start, digest, pairs[start:end]))
-                start, at = end, stop
-        return pd.DataFrame(out, columns=["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs"])
-
-    return digested(text)
+def _digests(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
+    """Per row: doc_id, the counts of its alignment, a digest of its groups, and its links as pairs of ids."""
+    sent = _sent(docs.sparkSession, tokenizer, model)
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        both = _tokenizers(*sent.value)
+        size = len(both.a_bytes) * len(both.b_bytes)
+        for batch in batches:
+            row = 0
+            for part in _in_parts(batch["text"]):
+                encoded = both.encode(part)
+                found = both.align(encoded)
+                i, j = found.links
+                until = np.searchsorted(i, np.cumsum([len(a) for a, _ in encoded]))
+                of_text = np.repeat(np.arange(len(part)), np.diff(until, prepend=0))
+                pairs = np.sort(of_text * size + found.a[i] * len(both.b_bytes) + found.b[j]) % size
+                written, ends = found.written()
+                start, at, out = 0, 0, []
+                for (a, b), end in zip(encoded, until.tolist()):
+                    stop = int(ends[end - 1]) if end > start else at
+                    sha256 = hashlib.sha256(written[at:stop - 1].tobytes()).hexdigest() if len(a) else ""
+                    out.append((len(a), len(b), end - start, end - start, sha256, pairs[start:end]))
+                    start, at = end, stop
+                done = pd.DataFrame(out, columns=["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs"])
+                done.insert(0, "doc_id", batch["doc_id"].iloc[row:row + len(part)].to_numpy())
+                row += len(part)
+                yield done
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(
+        digest, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>")
 
 
 def linked_pairs(pairs: DataFrame, b_size: int) -> DataFrame:
@@ -260,8 +267,7 @@ def alignment_summary(docs: DataFrame, tokenizer: str, model: str, frequent: int
     count each; other columns aren't read.
     """
     spark = docs.sparkSession
-    found = docs.select("doc_id", _digests(spark, F.col("text"), tokenizer, model).alias("d"))
-    rows = stored(found.select("doc_id", "d.*").withColumn("row", F.monotonically_increasing_id()))
+    rows = stored(_digests(docs, tokenizer, model).withColumn("row", F.monotonically_increasing_id()))
     with open(model, "rb") as file:
         b_size = SentencePieceProcessor(model_proto=file.read()).get_piece_size()
     counts = saved(linked_pairs(rows.select(F.explode("pairs").alias("pair")), b_size))

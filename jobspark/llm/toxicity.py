@@ -78,7 +78,7 @@ def noisy_or(odds: np.ndarray) -> float:
     return float(-np.expm1(-np.logaddexp(0, odds).sum()))
 
 
-def bag(text: str) -> tuple[list[int], list[int]]:
+def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The features of a text, sentence by sentence, and how many each sentence has."""
     features, lengths = [], []
     for found in SENTENCE.finditer(text):
@@ -86,18 +86,21 @@ def bag(text: str) -> tuple[list[int], list[int]]:
             held = {f for word in words for f in word_features(word)}
             features += held
             lengths.append(len(held))
-    return features, lengths
+    return np.array(features, np.int32), np.array(lengths, np.int32)
 
 
-def _telling(docs: np.ndarray, features: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+def _telling(toxic: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], share: float) -> np.ndarray:
     """Features that stand in toxic documents clearly more, or less, often than chance has it."""
-    once = np.unique(docs * BUCKETS + features)
-    seen = np.bincount(once % BUCKETS, minlength=BUCKETS)
-    hits = np.bincount(once % BUCKETS, toxic[once // BUCKETS], BUCKETS)
-    surprise = np.abs(hits - share * seen) / np.sqrt(share * (1 - share) * np.maximum(seen, 1))
-    surprise[seen < 3] = 0
-    chosen = np.argsort(-surprise, kind="stable")[:FEATURES]
-    return np.sort(chosen[surprise[chosen] > 3])
+    seen, hits = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
+    for is_toxic, (features, _) in zip(toxic, bags):
+        once = np.unique(features)
+        seen[once] += 1
+        hits[once] += is_toxic
+    often = np.flatnonzero(seen >= 3)
+    seen, hits = seen[often], hits[often]
+    surprise = np.abs(hits - share * seen) / np.sqrt(share * (1 - share) * seen)
+    order = np.argsort(-surprise, kind="stable")[:FEATURES]
+    return np.sort(often[order[surprise[order] > 3]])
 
 
 def fit(toxic: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], steps: int = 200,
@@ -110,16 +113,19 @@ def fit(toxic: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], steps: int
     toxic = toxic.astype(bool)
     if not toxic.any():
         return ToxicityModel(np.zeros(0, int), np.zeros(0), -50.0)
-    features = np.concatenate([f for f, _ in bags]).astype(np.int64)
-    lengths = np.concatenate([n for _, n in bags]).astype(np.int64)
-    of_doc = np.repeat(np.arange(len(bags)), [len(n) for _, n in bags])
-    of_sentence = np.repeat(np.arange(len(lengths)), lengths)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    chosen = _telling(of_doc[of_sentence], features, toxic, share)
-    place = np.full(BUCKETS, -1)
+    chosen = _telling(toxic, bags, share)
+    place = np.full(BUCKETS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    used = place[features] >= 0
-    row, col = of_sentence[used], place[features[used]]
+    of_doc = np.repeat(np.arange(len(bags)), [len(n) for _, n in bags])
+    lengths = np.concatenate([n for _, n in bags])
+    row, col, at = [], [], 0
+    for features, sizes in bags:
+        used = np.flatnonzero(place[features] >= 0)
+        row.append(at + np.searchsorted(np.cumsum(sizes), used, side="right"))
+        col.append(place[features[used]])
+        at += len(sizes)
+    row, col = np.concatenate(row), np.concatenate(col)
     # The last weight is the bias; it starts where sentences without telling words give the share of toxic documents.
     weights = np.append(np.zeros(len(chosen)), np.log(share * len(bags) / max(1, len(lengths))))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
@@ -148,13 +154,14 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> T
     there = short.select("doc_id").join(rated, F.col("doc_id") == F.col("_id")).orderBy(*order).limit(sample)
     chosen = F.broadcast(there.select("_id", "toxic").distinct())
 
-    @F.pandas_udf("features array<int>, lengths array<int>")
+    @F.pandas_udf("features binary, lengths binary")
     def bags(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([bag(t) for t in texts], columns=["features", "lengths"])
+        return pd.DataFrame([[held.tobytes() for held in bag(t)] for t in texts], columns=["features", "lengths"])
 
     rows = short.join(chosen, F.col("doc_id") == F.col("_id")).select("_id", "toxic", bags("text").alias("bag"))
     shown = rows.orderBy(*order, "bag").limit(sample).select("toxic", "bag.*").toPandas()
-    return fit(shown["toxic"].to_numpy() > 0, list(zip(shown["features"], shown["lengths"])))
+    numbers = [[np.frombuffer(held, np.int32) for held in shown[c]] for c in ("features", "lengths")]
+    return fit(shown["toxic"].to_numpy() > 0, list(zip(*numbers)))
 
 
 def toxicity(spark: SparkSession, text: Column, model: ToxicityModel, offending: float = OFFENDING) -> Column:

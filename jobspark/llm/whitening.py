@@ -146,7 +146,7 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
     product, total = math.prod(primes), np.zeros(n + 1, object)
     for p, rest in zip(rests["p"].tolist(), rests["rest"]):
         others = product // p
-        total += rest.astype(object) * (others * pow(others, -1, p))
+        total += np.array(rest, object) * (others * pow(others, -1, p))
     return [c - product if 2 * c > product else c for c in (total % product).tolist()]
 
 
