@@ -36,6 +36,8 @@ AT_ONCE = 500_000
 TERMS = 4_000_000
 #: Frequent pairs of token ids whose counts are sent to all executors; the counts of all others are joined.
 FREQUENT = 1_000_000
+#: Links in one row of an intermediate table, so that batches of rows stay small however long the texts are.
+LINKS = 500
 
 
 class Rows(NamedTuple):
@@ -215,14 +217,19 @@ def align(spark: SparkSession, text: Column, tokenizer: str, model: str) -> Colu
 
 
 def _digests(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
-    """Per row: doc_id, the counts of its alignment, a digest of its groups, and its links as pairs of ids."""
-    sent = _sent(docs.sparkSession, tokenizer, model)
+    """The counts of each row's alignment, a digest of its groups, and its links as pairs of ids (a times B's size plus b).
+
+    Rows with many links go on in further rows of the same number, which have nothing but links.
+    """
+    spark = docs.sparkSession
+    sent = _sent(spark, tokenizer, model)
+    columns = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs"]
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = _tokenizers(*sent.value)
         size = len(both.a_bytes) * len(both.b_bytes)
         for batch in batches:
-            row = 0
+            names = zip(batch["row"].tolist(), batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None))
             for part in _in_parts(batch["text"]):
                 encoded = both.encode(part)
                 found = both.align(encoded)
@@ -233,18 +240,17 @@ def _digests(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
                 written, ends = found.written()
                 start, at, out = 0, 0, []
                 for (a, b), end in zip(encoded, until.tolist()):
+                    row, doc_id = next(names)
                     stop = int(ends[end - 1]) if end > start else at
                     sha256 = hashlib.sha256(written[at:stop - 1].tobytes()).hexdigest() if len(a) else ""
-                    out.append((len(a), len(b), end - start, end - start, sha256, pairs[start:end]))
+                    out.append((row, doc_id, len(a), len(b), end - start, end - start, sha256, pairs[start:min(end, start + LINKS)]))
+                    out += [(row, *[None] * 6, pairs[k:min(end, k + LINKS)]) for k in range(start + LINKS, end, LINKS)]
                     start, at = end, stop
-                done = pd.DataFrame(out, columns=["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs"])
-                done.insert(0, "doc_id", batch["doc_id"].iloc[row:row + len(part)].to_numpy())
-                row += len(part)
-                yield done
+                yield pd.DataFrame(out, columns=columns, dtype=object)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        digest, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>")
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
+        digest, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>")
 
 
 def linked_pairs(pairs: DataFrame, b_size: int) -> DataFrame:
@@ -267,7 +273,7 @@ def alignment_summary(docs: DataFrame, tokenizer: str, model: str, frequent: int
     count each; other columns aren't read.
     """
     spark = docs.sparkSession
-    rows = stored(_digests(docs, tokenizer, model).withColumn("row", F.monotonically_increasing_id()))
+    rows = stored(_digests(docs, tokenizer, model))
     with open(model, "rb") as file:
         b_size = SentencePieceProcessor(model_proto=file.read()).get_piece_size()
     counts = saved(linked_pairs(rows.select(F.explode("pairs").alias("pair")), b_size))
@@ -284,13 +290,13 @@ def alignment_summary(docs: DataFrame, tokenizer: str, model: str, frequent: int
             out.append((int(best[at[hit]].sum()), int(links[at[hit]].sum()), asked[~hit]))
         return pd.DataFrame(out, columns=["n_best", "count_sum", "rare"])
 
-    rows = stored(rows.withColumn("r", rated("pairs")).select("*", "r.*").drop("r", "pairs"))
-    rare = rows.select("row", F.explode("rare").alias("pair")).join(counts, "pair").groupBy("row").agg(
-        F.sum(F.col("best").cast("long")).alias("more_best"), F.sum("links").alias("more_links"))
-    more = lambda name, other: (F.col(name) + F.coalesce(F.col(other), F.lit(0))).alias(name)
-    return rows.join(rare, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", more("n_best", "more_best"), more("count_sum", "more_links"),
-        "groups_sha256")
+    parts = stored(rows.withColumn("r", rated("pairs")).select("*", "r.*").drop("r", "pairs"))
+    rare = parts.select("row", F.explode("rare").alias("pair")).join(counts, "pair").select(
+        "row", F.col("best").cast("long").alias("n_best"), F.col("links").alias("count_sum"))
+    whole = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+    both = parts.drop("rare").unionByName(rare, allowMissingColumns=True).groupBy("row").agg(
+        *[F.max(c).alias(c) for c in whole], F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return both.select(*whole[:5], "n_best", "count_sum", "groups_sha256")
 
 
 def alignment_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

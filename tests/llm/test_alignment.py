@@ -41,7 +41,7 @@ TEXTS = [None, "", " ", "a", "Hello world", "naïve café 日本語 🙂", "spac
 
 
 def test_summary_matches_the_libraries(spark, documents, prose, files):
-    texts = TEXTS + [prose(i, 60) for i in range(12)]
+    texts = TEXTS + [prose(i, 60) for i in range(12)] + [prose(99, 1500)]
     table = documents(list(enumerate(texts)) + [(4, texts[4])])
     pairs, expected = Counter(), []
     for a, b in plain(files, texts + [texts[4]]):
