@@ -11,18 +11,22 @@ sequences that a block could not fill are packed again together.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobspark.llm.common import read_documents, saved, stored
+from jobspark.llm.pieces import byte_letters
 
 LENGTH = 4096
 SEPARATOR = 1
@@ -37,6 +41,32 @@ REMEMBERED = 600_000
 AT_ONCE = 4_000_000
 
 
+#: Latin letters that keep their number and kind in lower case; a run of them is one word to the vocabulary.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+
+
+class _Words:
+    """Ids of words of letters, for a BPE vocabulary that marks the ends of words; many are merged in one call."""
+
+    def __init__(self, definition: str):
+        model, letters = json.loads(definition)["model"], byte_letters()
+        end, vocab = model["end_of_word_suffix"], model["vocab"]
+        # The mark becomes a space. Letters that end a word are one symbol from the start, so they are made first.
+        made = [*letters, *(c + end for c in letters if letters[c] != 32)]
+        made += ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        written = [bytes(letters[c] for c in t.removesuffix(end)) + b" " * t.endswith(end) for t in made]
+        self.ids = np.array([vocab[t] for t in made], "<u4")
+        self.ends = np.array([t.endswith(end) for t in made])
+        self.merge = tiktoken.Encoding("words", pat_str="[^ ]+ ", special_tokens={},
+                                       mergeable_ranks={w: i for i, w in enumerate(written)})
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        """Ids of ``words``, which must be in lower case."""
+        found = np.array(self.merge.encode_ordinary(" ".join([*words, ""])), np.int64)
+        ids, cuts = self.ids[found].tobytes(), (4 * np.flatnonzero(self.ends[found]) + 4).tolist()
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
+
+
 class _Ids:
     """Token ids of texts, looked up by their parts between ASCII white space.
 
@@ -47,23 +77,38 @@ class _Ids:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        ends = json.loads(definition)["model"].get("end_of_word_suffix")
+        lowers = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str("ÀB") == "àb"
+        self.words = _Words(definition) if ends and lowers else None
+        # These always get ids of their own, behind those of the word before them.
+        self.marks = dict(zip(("", ".", ","), self._encoded(["", ".", ","])))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         parts = [t.split() for t in texts]
-        new = set().union(*parts) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set().union(*parts)
-        # Words before a full stop or comma are looked up without it: both always get ids of their own.
-        ended = {p for p in new if p[-1:] in (b".", b",") and p[:-1].isalpha()}
-        new = list(((new - ended) | {p[:-1] for p in ended} | {b".", b","}) - self.known.keys())
-        for i in range(0, len(new), 50_000):
-            some = new[i:i + 50_000]
-            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, encoded))
-        self.known.update((p, self.known[p[:-1]] + self.known[p[-1:]]) for p in ended)
+        needed = set().union(*parts)
+        if len(self.known) + len(needed) > REMEMBERED:
+            # What these texts have too is frequent, so it stays.
+            self.known = {p: self.known[p] for p in needed & self.known.keys()}
+        self._learn(needed - self.known.keys())
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
+    def _learn(self, parts: set[bytes]) -> None:
+        others, plain, marks = [], [], []
+        for part in parts:
+            text = part.decode()
+            if self.words and (word := LETTERS.match(text)) and text[word.end():] in self.marks:
+                plain.append(word.group())
+                marks.append(text[word.end():])
+            else:
+                others.append(text)
+        for word, mark, ids in zip(plain, marks, self.words([w.lower() for w in plain]) if plain else ()):
+            self.known[(word + mark).encode()] = ids + self.marks[mark]
+        for some in (others[i:i + 50_000] for i in range(0, len(others), 50_000)):
+            self.known.update(zip([t.encode() for t in some], self._encoded(some)))
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 @lru_cache(maxsize=2)
 def _ids(definition: str) -> _Ids:

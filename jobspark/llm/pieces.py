@@ -155,7 +155,7 @@ class PieceTable:
         return last, start
 
 
-def _letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """Such vocabularies write each byte as one letter: printable ones as themselves, the others from code point 256 on."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in plain]
@@ -165,7 +165,7 @@ def _letters() -> dict[str, int]:
 def byte_pieces(definition: str) -> tuple[dict[int, bytes], dict[int, int]]:
     """The bytes of each token of a byte-level BPE vocabulary, by id, and the rank of the merge that makes it."""
     model = json.loads(definition)["model"]
-    byte_of = _letters()
+    byte_of = byte_letters()
     pieces = {i: bytes(map(byte_of.get, token)) for token, i in model["vocab"].items() if all(c in byte_of for c in token)}
     merged = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"]]
     return pieces, {model["vocab"][token]: rank for rank, token in enumerate(merged)}
@@ -174,7 +174,7 @@ def byte_pieces(definition: str) -> tuple[dict[int, bytes], dict[int, int]]:
 def byte_table(definition: str) -> PieceTable:
     """The table of a byte-level BPE vocabulary, given as its JSON definition; symbols are bytes."""
     model = json.loads(definition)["model"]
-    byte_of = _letters()
+    byte_of = byte_letters()
     vocab = {token: i for token, i in model["vocab"].items() if all(c in byte_of for c in token)}
     merges = {}
     for rank, pair in enumerate(model["merges"]):

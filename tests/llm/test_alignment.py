@@ -20,7 +20,7 @@ def plain(files, texts):
     """Each text's tokens by the libraries themselves, as (id, end) in bytes, and its groups."""
     a, b = tokenizers.Tokenizer.from_file(files[0]), sentencepiece.SentencePieceProcessor(model_file=files[1])
     a.encode_special_tokens = True
-    back = pieces._letters()
+    back = pieces.byte_letters()
     out = []
     for text in texts:
         sides = []

@@ -78,3 +78,16 @@ def test_documents_are_packed_whole_and_gapless(documents, prose, monkeypatch, b
 
 def test_empty_table(documents):
     assert packing.pack_documents(documents([]), PATH).count() == 0
+
+
+def test_ids_match_the_library_however_little_is_remembered(monkeypatch, prose):
+    monkeypatch.setattr(packing, "REMEMBERED", 300)
+    library, ids = Tokenizer.from_file(PATH), packing._Ids(open(PATH).read())
+    r = random.Random(4)
+    letters = "etaoinshrdluETAOINé ñÅÿŁ.,'-1日İıªΣſ́\xa0\x85"
+    texts = ["", ".", ",,", "a.", "Don't stop, naïve I'LL", "İstanbul. ΟΔΟΣ ſo", prose(3, 400)]
+    texts += ["".join(r.choice(letters) for _ in range(80)) for _ in range(300)]
+    for start in range(0, len(texts), 20):
+        some = texts[start:start + 20]
+        got = [np.frombuffer(i, "<u4").tolist() for i in ids([t.encode() for t in some])]
+        assert got == [e.ids for e in library.encode_batch(some, add_special_tokens=False)]
