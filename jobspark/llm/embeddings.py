@@ -35,12 +35,10 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    """Rows whose vector has a direction, and the length that most of them have."""
+    """Rows whose vector has a direction."""
     values = F.col("embedding").cast("array<double>")
     size = F.aggregate(values, F.lit(0.0), lambda s, v: s + v * v)
-    sound = embeddings.where(size.isNotNull() & (size > 0) & (size < float("inf")))
-    lengths = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return sound.where(F.size("embedding") == (lengths["n"] if lengths else 0))
+    return embeddings.where(size.isNotNull() & (size > 0) & (size < float("inf")))
 
 
 def _deal(vectors: DataFrame, reach: float) -> DataFrame:
@@ -126,14 +124,13 @@ def near_vectors(embeddings: DataFrame, least: float = MIN_COSINE) -> DataFrame:
 
     Returns vec_id, n_links (other rows linked directly, equal vectors
     included), component_id (the smallest vec_id reachable over links) and
-    kept (whether that is the row's own). Vectors that are null, zero, of
-    another length than most, or have null or non-finite components link with
-    nothing. An empty table gives an empty one; other columns aren't read.
+    kept (whether that is the row's own). Vectors that are null or zero, or
+    have null or non-finite components, link with nothing, and no vector links
+    with one of another length. An empty table gives an empty one; other columns aren't read.
     """
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     same = _usable(rows).groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("lowest"))
     vectors = stored(same.withColumn("node", F.monotonically_increasing_id()))
-    dealt = _deal(vectors.select("node", "copies", "embedding"), float(np.sqrt(2 - 2 * least)))
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, gathered, chunk = None, [], None
@@ -159,8 +156,11 @@ def near_vectors(embeddings: DataFrame, least: float = MIN_COSINE) -> DataFrame:
             yield (chunk or opened()).result()
 
     n = max(1, int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    met = saved(dealt.repartition(n, "task").sortWithinPartitions("task", "visitor").mapInPandas(
-        join, "node long, links long, linked long"))
+    met = embeddings.sparkSession.createDataFrame([], "node long, links long, linked long")
+    for row in vectors.select(F.size("embedding").alias("length")).distinct().collect():
+        equal = vectors.where(F.size("embedding") == row["length"]).select("node", "copies", "embedding")
+        dealt = _deal(equal, float(np.sqrt(2 - 2 * least))).repartition(n, "task").sortWithinPartitions("task", "visitor")
+        met = met.unionByName(saved(dealt.mapInPandas(join, "node long, links long, linked long")))
     links = met.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(met.select(F.col("node").alias("a"), F.col("linked").alias("b")))
     known = vectors.join(links, "node", "left").join(groups, "node", "left").select(

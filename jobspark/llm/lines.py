@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobspark.llm.common import read_documents, saved
+from jobspark.llm.common import read_documents, saved, unused
 
 MIN_CODE_POINTS = 20
 MIN_DOCUMENTS = 3
@@ -171,7 +171,7 @@ def lines_to_drop(holders: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFram
 
 def drop_repeated_lines(docs: DataFrame, min_code_points: int = MIN_CODE_POINTS,
                         min_docs: int = MIN_DOCUMENTS, holders: DataFrame | None = None) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, plus _n_lines and _n_dropped.
+    """``docs`` with repeated lines taken out of ``text``, plus _n_lines and _n_dropped, which replace columns of that name.
 
     ``holders`` is the index to judge by; without one, ``docs`` are judged
     among themselves. All other lines stay as they are, joined by \\n. A null
@@ -180,7 +180,9 @@ def drop_repeated_lines(docs: DataFrame, min_code_points: int = MIN_CODE_POINTS,
     """
     if holders is None:
         holders = saved(line_holders(docs, min_code_points))
-    drops = lines_to_drop(holders, min_docs).select(F.col("doc_id").alias("_drop_id"), F.col("keys").alias("_drop_keys"))
+    docs = docs.drop("_n_lines", "_n_dropped")
+    drop_id, drop_keys, cut = (unused(docs, name) for name in ("drop_id", "drop_keys", "cut"))
+    drops = lines_to_drop(holders, min_docs).select(F.col("doc_id").alias(drop_id), F.col("keys").alias(drop_keys))
 
     @F.pandas_udf("text string, dropped long")
     def without(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
@@ -197,14 +199,14 @@ def drop_repeated_lines(docs: DataFrame, min_code_points: int = MIN_CODE_POINTS,
             dropped.append(len(lines) - len(kept))
         return pd.DataFrame({"text": pd.Series(out, dtype=object), "dropped": dropped})
 
-    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["_drop_id"]), "left")
-    judged = joined.withColumn("_cut", without(
-        F.when(F.col("_drop_keys").isNotNull(), F.col("text").cast("binary")), F.col("_drop_keys")))
+    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops[drop_id]), "left")
+    judged = joined.withColumn(cut, without(
+        F.when(F.col(drop_keys).isNotNull(), F.col("text").cast("binary")), F.col(drop_keys)))
     n_lines = F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"), F.lit(""))) + 1
     others = [F.col(c) for c in docs.columns if c != "text"]
     result = judged.select(
-        *others, F.when(F.col("_drop_keys").isNull(), F.col("text")).otherwise(F.col("_cut.text")).alias("text"),
-        F.coalesce(n_lines, F.lit(1)).cast("long").alias("_n_lines"), F.col("_cut.dropped").alias("_n_dropped"))
+        *others, F.when(F.col(drop_keys).isNull(), F.col("text")).otherwise(F.col(f"{cut}.text")).alias("text"),
+        F.coalesce(n_lines, F.lit(1)).cast("long").alias("_n_lines"), F.col(f"{cut}.dropped").alias("_n_dropped"))
     return result.select(*docs.columns, "_n_lines", "_n_dropped")
 
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobspark.llm.common import components, join_labels, read_documents, saved
+from jobspark.llm.common import components, join_labels, read_documents, saved, unused
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -193,13 +193,15 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     """
     found = near_duplicates(docs, shingle_words, max_bits)
     kept = saved(found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "fp").count())
-    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("fp").alias("_kept_fp"), "count")
-    same_id = docs["doc_id"].eqNullSafe(kept["_kept_id"])
-    if kept.groupBy("_kept_id").agg(F.sum("count").alias("n")).where("n > 1 or _kept_id is null").isEmpty():
+    kept_id, kept_fp, fp = (unused(docs, name) for name in ("kept_id", "kept_fp", "fp"))
+    if kept.groupBy("doc_id").agg(F.sum("count").alias("n")).where("n > 1 or doc_id is null").isEmpty():
+        kept = kept.select(F.col("doc_id").alias(kept_id))
+        same_id = docs["doc_id"].eqNullSafe(kept[kept_id])
         return docs.join(kept, same_id, "left_semi")
-    marked = docs.withColumn("_fp", fingerprint(F.col("text"), shingle_words))
-    matched = marked.join(kept, same_id & (F.col("_fp") == F.col("_kept_fp")), "left_semi")
-    return matched.dropDuplicates(["doc_id", "_fp"]).drop("_fp")
+    kept = kept.select(F.col("doc_id").alias(kept_id), F.col("fp").alias(kept_fp))
+    marked = docs.withColumn(fp, fingerprint(F.col("text"), shingle_words))
+    matched = marked.join(kept, marked["doc_id"].eqNullSafe(kept[kept_id]) & (marked[fp] == kept[kept_fp]), "left_semi")
+    return matched.dropDuplicates(["doc_id", fp]).drop(fp)
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,7 +163,8 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     undecided = kinds.where("copies = 1").select("name").distinct()
     wanted = kinds.join(undecided, "name", "left_semi").groupBy("place.key").agg(
         F.collect_list(F.struct("place.at", "place.n", "place.anchor", "copies")).alias("runs"))
-    texts = docs.join(wanted.select("key"), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    # Copies of a text become one row where they lie, before any of them is sent on.
+    texts = docs.groupBy("key").agg(F.first("text").alias("text"))
     cut = stored(_run_blocks(texts.join(wanted, "key"), length).withColumn("id", F.xxhash64("core", "shift", "ends")))
     kinds = stored(cut.groupBy("id").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "at", "core", "shift", "ends")).alias("b")
@@ -217,6 +218,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeated_substring_report(spark: SparkSession, folder: str) -> DataFrame:
-    """What removing repeated strings leaves of every document: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
+    """What removing repeated strings leaves of every document.
+
+    Returns doc_id, n_bytes (before), n_removed, n_spans, kept_sha256 and text:
+    what is left, with a replacement character where a cut went through one.
+    """
     done = remove_repeats(read_documents(spark, folder))
-    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobspark.llm.common import read_documents, saved
+from jobspark.llm.common import read_documents, saved, unused
 
 #: Titles that come before names, by the gender of the names that follow.
 TITLES = {
@@ -28,12 +28,10 @@ TITLES = {
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Signor", "Г-н", "Господин"],
     "n": ["Dr", "Prof"],
 }
-#: Given names of surrogates by script and gender, and syllables for their family names.
+#: Endings of the given names of surrogates by script and gender, and syllables for what comes before and for family names.
 GIVEN = {
-    "latin": {"f": ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"],
-              "m": ["Adrian", "Daniel", "Hugo", "Lukas", "Martin", "Oscar", "Simon", "Victor"]},
-    "cyrillic": {"f": ["Анна", "Вера", "Елена", "Ирина", "Мария", "Ольга"],
-                 "m": ["Антон", "Борис", "Виктор", "Иван", "Олег", "Павел"]},
+    "latin": {"f": ["ia", "ina", "ella", "ette"], "m": ["us", "ian", "ert", "ik"]},
+    "cyrillic": {"f": ["ина", "ия", "ена", "ана"], "m": ["ор", "ислав", "ий", "им"]},
 }
 SYLLABLES = {
     "latin": ["ba", "den", "fa", "gor", "hal", "kin", "lo", "mar", "nel", "per", "ros", "san", "tor", "val", "wen", "zi"],
@@ -74,9 +72,13 @@ def _check_sum(digits: list[int]) -> int:
 
 
 def _matches(kind: str, pattern: re.Pattern, text: str) -> Iterator[re.Match]:
-    """Matches of a kind's pattern; for cards, only numbers whose check digit is right."""
+    """Matches of a kind's pattern; for cards, only numbers whose check digit is right.
+
+    With a plus sign in front, only numbers of 8 to 15 digits are phone numbers.
+    """
     if kind != "card":
-        yield from pattern.finditer(text)
+        yield from (m for m in pattern.finditer(text)
+                    if kind != "phone" or m.group()[0] != "+" or 8 <= sum(map(str.isdecimal, m.group())) <= 15)
         return
     at = 0
     while m := pattern.search(text, at):
@@ -157,10 +159,13 @@ def laid_out(kind: str, mention: str, new: list[str]) -> str:
     if kind.startswith(("name", "given")):
         return " ".join(new).upper() if mention.isupper() else " ".join(new).title()
     if kind == "email":
-        return "".join(n.upper() if c.isupper() else n for n, c in zip(new[0], mention))
+        more = len(new[0]) - len(mention)
+        return new[0][:more] + "".join(n.upper() if c.isupper() else n for n, c in zip(new[0][more:], mention))
     if kind in SPACED:
-        left = [c for c in new[0] if c.isalnum()]
-        return "".join(left.pop() if c.isalnum() else c for c in reversed(mention))[::-1]
+        # The mention may lack the country code that its surrogate has; a longer surrogate goes on behind its end.
+        known = sum(c.isalnum() for c in named(kind, mention)[0][1]) - sum(map(str.isalnum, mention))
+        left = iter([c for c in new[0] if c.isalnum()][known:])
+        return "".join([next(left) if c.isalnum() else c for c in mention] + [*left])
     return new[0]
 
 
@@ -197,17 +202,20 @@ def _drawn(key: bytes, kind: str, detail: str, draw: int) -> str:
         made = lambda n: "".join(syllables[take(len(syllables))] for _ in range(n))
         if kind == "family":
             return made(4 + longer)
-        given = GIVEN[script][kind[-1] if kind[-1] in "fm" else "fm"[take(2)]]
-        # There are few given names, so after a collision they become double names.
-        return given[take(len(given))].lower() + (f"-{made(2 * draw)}" if draw else "")
+        endings = GIVEN[script][kind[-1] if kind[-1] in "fm" else "fm"[take(2)]]
+        return made(2 + longer) + endings[take(len(endings))]
     if kind == "ip":
         return ".".join(str(1 + take(254)) for _ in range(4))
+    if kind in ("secret", "email"):
+        detail = "0a"[kind == "email"] * longer + detail
+    elif kind in SPACED:
+        detail += "0" * longer
     hexadecimal = re.fullmatch("[0-9a-f]+", detail) and re.search("[a-f]", detail)
     keep = {"email": detail.rfind("."), "cloud_key": 4, "iban": 2, "card": 1}.get(kind, 0)
     if kind == "phone":
         keep = COUNTRY.match(detail).end()
     out = []
-    for i, c in enumerate("0" * longer + detail if kind == "secret" else detail):
+    for i, c in enumerate(detail):
         if i < keep and kind != "email" or i >= keep and kind == "email":
             out.append(c)
         elif hexadecimal:
@@ -267,7 +275,7 @@ def distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_details(docs: DataFrame, key: bytes) -> DataFrame:
-    """``docs`` (doc_id, text) with personal data replaced in ``text``, plus _n_replaced.
+    """``docs`` (doc_id, text) with personal data replaced in ``text``, plus _n_replaced, which replaces a column of that name.
 
     Texts without any stay as they are, null and empty ones too. Rows that
     share a doc_id, or have none, are each replaced in full. An empty table
@@ -275,11 +283,13 @@ def replace_details(docs: DataFrame, key: bytes) -> DataFrame:
     """
     # Rows without a doc_id go by their text.
     row = F.coalesce(F.col("doc_id").cast("string"), F.md5(F.col("text").cast("binary")))
-    listed = docs.select(row.alias("_for"), F.explode(details(F.col("text"))).alias("d"))
-    found = saved(listed.select("_for", "d.*").distinct())
+    docs = docs.drop("_n_replaced")
+    owner, given, new = (unused(docs, name) for name in ("owner", "given", "new"))
+    listed = docs.select(row.alias(owner), F.explode(details(F.col("text"))).alias("d"))
+    found = saved(listed.select(owner, "d.*").distinct())
     pairs = found.join(distinct_surrogates(found, key), ["kind", "detail"])
-    by_row = pairs.groupBy("_for").agg(
-        F.map_from_entries(F.collect_set(F.struct(F.concat_ws("\0", "kind", "detail"), "surrogate"))).alias("_given"))
+    by_row = pairs.groupBy(owner).agg(
+        F.map_from_entries(F.collect_set(F.struct(F.concat_ws("\0", "kind", "detail"), "surrogate"))).alias(given))
 
     @F.pandas_udf("text string, n long")
     def replaced(texts: pd.Series, given: pd.Series) -> pd.DataFrame:
@@ -295,10 +305,10 @@ def replace_details(docs: DataFrame, key: bytes) -> DataFrame:
             counts.append(n)
         return pd.DataFrame({"text": pd.Series(out, dtype=object), "n": counts})
 
-    joined = docs.join(by_row, row == by_row["_for"], "left")
-    done = joined.withColumn("_new", replaced(F.when(F.col("_given").isNotNull(), F.col("text")), F.col("_given")))
-    text = F.coalesce("_new.text", "text").alias("text")
-    return done.select(*[text if c == "text" else F.col(c) for c in docs.columns], F.col("_new.n").alias("_n_replaced"))
+    joined = docs.join(by_row, row == by_row[owner], "left")
+    done = joined.withColumn(new, replaced(F.when(F.col(given).isNotNull(), F.col("text")), F.col(given)))
+    text = F.coalesce(f"{new}.text", "text").alias("text")
+    return done.select(*[text if c == "text" else F.col(c) for c in docs.columns], F.col(f"{new}.n").alias("_n_replaced"))
 
 
 def surrogate_report(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ def plain(rows, least=0.9):
     """Links and components by comparing every pair."""
     units = {}
     for i, v in rows:
-        if v and all(x is not None and np.isfinite(x) for x in v) and any(v) and len(v) == 8:
+        if v and all(x is not None and np.isfinite(x) for x in v) and any(v):
             units[i] = np.array(v, float) / np.linalg.norm(v)
-    near = {i: {j for j in units if i != j and float(units[i] @ units[j]) >= least} if i in units else set() for i, _ in rows}
+    near = {i: {j for j in units if i != j and len(units[i]) == len(units[j]) and float(units[i] @ units[j]) >= least} if i in units else set() for i, _ in rows}
     root = {i: i for i, _ in rows}
     for _ in rows:
         root = {i: min([root[i], *(root[j] for j in near[i])]) for i in root}
@@ -25,7 +25,7 @@ def test_matches_brute_force(spark, monkeypatch, chunk):
     vectors = [base[i % 12] + 0.25 * r.normal(size=8) for i in range(80)] + [base[0]] * 3 + [5 * base[0], -base[0]]
     rows = list(enumerate([np.float32(v).tolist() for v in vectors]))
     rows += [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [None] + [1.0] * 7), (904, [1.0, 2.0]),
-             (905, []), (906, [float("inf")] * 8)]
+             (905, []), (907, [2.0, 4.0]), (908, [-3.0]), (909, [-1.0]), (906, [float("inf")] * 8)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = {x["vec_id"]: (x["n_links"], x["component_id"], x["kept"]) for x in embeddings.near_vectors(table).collect()}
     assert got == plain(rows)
