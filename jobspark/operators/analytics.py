@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobspark.functions.columns import has_text, utc_date
+from jobspark.functions.columns import has_text, strip, utc_date
 from jobspark.operators import feeds
 
 
@@ -108,6 +108,37 @@ def quality_by_source(current: DataFrame) -> DataFrame:
     )
 
 
+def latest_pay(pay: DataFrame) -> DataFrame:
+    """The last pay row of each posting key, by run and then by pay_id."""
+    row = F.struct("salary_min", "salary_max", "salary_currency", "pay_period")
+    return pay.groupBy("source", "company_slug", "source_job_id").agg(
+        F.max_by(row, F.struct("run_id", "pay_id")).alias("pay")).select("source", "company_slug", "source_job_id", "pay.*")
+
+
+def posting_salary_coverage(current: DataFrame, pay: DataFrame) -> DataFrame:
+    """Share of current postings per source whose latest pay row has an amount."""
+    key = ["source", "company_slug", "source_job_id"]
+    paid = latest_pay(pay).where("salary_min <> 0 or salary_max <> 0").select(*key, F.lit(True).alias("paid"))
+    return current.select(*key).join(paid, key, "left").groupBy("source").agg(
+        F.count("*").alias("postings"), F.count("paid").alias("with_pay")
+    ).withColumn("pay_share", F.col("with_pay") / F.col("postings"))
+
+
+def yearly_dollar_ranges(pay: DataFrame) -> DataFrame:
+    """Low and high end of the latest pay of each posting key, where that is a yearly range in US dollars."""
+    same = lambda c, value: F.upper(strip(c)) == value
+    both = (F.col("salary_min") > 0) & (F.col("salary_max") > 0)
+    return latest_pay(pay).where(same("pay_period", "YEAR") & same("salary_currency", "USD") & both).select(
+        "source", "company_slug", "source_job_id",
+        F.least("salary_min", "salary_max").alias("low"), F.greatest("salary_min", "salary_max").alias("high"))
+
+
+def pay_by_skill(paid: DataFrame) -> DataFrame:
+    """Exact median yearly pay of current postings with a range (low, high), by seniority and skill."""
+    return explode_skills(paid, "seniority", "low", "high").groupBy("seniority", "skill").agg(
+        F.count("*").alias("postings"), F.median("low").alias("median_low"), F.median("high").alias("median_high"))
+
+
 def posting_lifetimes(records: DataFrame) -> DataFrame:
     """First and last run and fetch time of every posting key ever listed."""
     return (

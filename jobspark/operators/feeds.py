@@ -319,13 +319,13 @@ def workday_stubs_with_urls(responses: DataFrame) -> DataFrame:
     )
 
 
-def workday_details(responses: DataFrame) -> DataFrame:
-    """Landed detail documents: the latest usable one per run, board and URL."""
+def workday_details(responses: DataFrame, order: Column | None = None) -> DataFrame:
+    """Landed detail documents: the latest usable one per run, board and URL, by ``order`` or else by response_id."""
     d = responses.filter(
         (F.col("source_type") == "workday") & (F.col("kind") == "detail") & (F.col("status") == 200)
     )
     usable = (json_root(F.col("body"), F.try_parse_json("body")) == "object") & ~empty_object(F.col("body"))
-    d = d.filter(usable).groupBy("run_id", "company_slug", "url").agg(F.max_by("body", "response_id").alias("body"))
+    d = d.filter(usable).groupBy("run_id", "company_slug", "url").agg(F.max_by("body", F.col("response_id") if order is None else order).alias("body"))
     d = d.withColumn("doc", F.try_parse_json("body"))
     info_type = vtype("doc", "$.jobPostingInfo")
     record = F.when(
@@ -334,18 +334,19 @@ def workday_details(responses: DataFrame) -> DataFrame:
     return d.select("run_id", "company_slug", F.col("url").alias("detail_url"), F.col("doc"), record.alias("rec"))
 
 
-def workday_records(responses: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def workday_records(responses: DataFrame, earlier: DataFrame | None = None, order: Column | None = None) -> DataFrame:
     """Stubs completed by their details.
 
     With ``earlier``, the responses that landed before these, only the records
     that are new or whose detail may have changed: stubs and details find each
-    other in whichever order they land.
+    other in whichever order they land. ``order`` decides between several
+    details of a stub (see ``workday_details``).
     """
     key = ["run_id", "company_slug", "detail_url"]
-    stubs, details = workday_stubs_with_urls(responses), workday_details(responses)
+    stubs, details = workday_stubs_with_urls(responses), workday_details(responses, order)
     if earlier is not None:
         stubs = stubs.unionByName(workday_stubs_with_urls(earlier).join(details.select(*key), key, "left_semi"))
-        details = workday_details(earlier.unionByName(responses))
+        details = workday_details(earlier.unionByName(responses), order)
     df = stubs.join(details, key, "inner")
     req_id = vget("rec", "$.jobReqId")
     last_segment = F.substring_index(F.col("external_path"), "/", -1)
@@ -375,17 +376,18 @@ def workday_records(responses: DataFrame, earlier: DataFrame | None = None) -> D
     )
 
 
-def raw_records(responses: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def raw_records(responses: DataFrame, earlier: DataFrame | None = None, order: Column | None = None) -> DataFrame:
     """All five feeds with their raw vendor fields, one row per listed record.
 
-    ``earlier`` holds Workday responses that landed before (see ``workday_records``).
+    ``earlier`` holds Workday responses that landed before, and ``order``
+    decides between several details of a posting (see ``workday_records``).
     """
     parts = [
         greenhouse_records(responses),
         lever_records(responses),
         ashby_records(responses),
         smartrecruiters_records(responses),
-        workday_records(responses, earlier),
+        workday_records(responses, earlier, order),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -103,6 +103,30 @@ def audit_links(probes: DataFrame) -> DataFrame:
     )
 
 
+def measure_false_dead_links(probes: DataFrame, records: DataFrame) -> DataFrame:
+    """How often each link policy calls a posting dead that is listed again in a later run, by cause.
+
+    ``dead`` counts the probes judged dead; ``testable`` those with a later run
+    of a board that lists the url; ``false_dead`` those whose url itself is
+    listed later. Only the last run of each url and board matters for that.
+    """
+    board = ["source", "company_slug"]
+    listed = records.where(non_empty("apply_url")).groupBy("apply_url", *board).agg(F.max("run_id").alias("listed"))
+    crawled = records.groupBy(*board).agg(F.max("run_id").alias("crawled"))
+    seen = listed.join(crawled, board).groupBy(F.col("apply_url").alias("url")).agg(
+        F.max("listed").alias("listed"), F.max("crawled").alias("crawled"))
+
+    cause = F.coalesce("error_kind", F.concat(F.lit("HTTP "), F.col("head_status").cast("string")), F.lit("none"))
+    policies = F.array_compact(F.array(F.when(cautious_verdict() == "dead", F.lit("ingest")),
+                                       F.when(strict_verdict()["status"] == "dead", F.lit("audit"))))
+    judged = probes.where(non_empty("url")).select("probe_id", "run_id", "url", cause.alias("cause"), policies.alias("policies"))
+    dead = judged.where(F.size("policies") > 0).distinct().join(seen, "url").select("*", F.explode("policies").alias("policy"))
+    counts = dead.groupBy("policy", "cause").agg(
+        F.count("*").alias("dead"), F.count_if(F.col("crawled") > F.col("run_id")).alias("testable"),
+        F.count_if(F.col("listed") > F.col("run_id")).alias("false_dead"))
+    return counts.withColumn("false_share", F.try_divide("false_dead", "testable"))
+
+
 def active_postings(state: DataFrame) -> DataFrame:
     """Stored postings that are still active."""
     return state.filter(F.coalesce(F.col("is_active"), F.lit(False))).select(

@@ -118,6 +118,23 @@ def detail_requests(responses: DataFrame) -> DataFrame:
     )
 
 
+def company_board_health(boards: DataFrame, responses: DataFrame) -> DataFrame:
+    """Crawled runs, failed pages and the last run with a usable page, per registry board."""
+    board = ["source_type", "company_slug"]
+    bad = feeds.bad_responses(responses.where("kind = 'listing'")).select("response_id", F.lit(True).alias("bad"))
+    pages = responses.where("kind = 'listing'").select("response_id", *board, "run_id").distinct().join(bad, "response_id", "left")
+    runs = pages.groupBy(*board, "run_id").agg(F.count("*").alias("pages"), F.count("bad").alias("failed"))
+    counts = runs.groupBy(*board).agg(
+        F.sum("failed").alias("failed_pages"), F.max(F.when(F.col("failed") < F.col("pages"), F.col("run_id"))).alias("last_successful_run"),
+        F.sort_array(F.collect_list("run_id")).alias("runs"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    later = F.size(F.filter("runs", lambda r: r > F.coalesce("last_successful_run", F.lit(-1))))
+    return read_sources(boards).select(*board).distinct().join(counts, board, "left").select(
+        *board, F.when(F.col("runs").isNull(), 0).otherwise(F.size("runs")).cast("bigint").alias("runs_crawled"),
+        zero(F.col("failed_pages")).alias("failed_pages"), "last_successful_run",
+        F.when(F.col("runs").isNull(), 0).otherwise(later).cast("bigint").alias("runs_since_success"))
+
+
 def board_job_counts(responses: DataFrame) -> DataFrame:
     """Jobs found per board and run beside the total the vendor declares."""
     board = ["run_id", "source_type", "company_slug"]

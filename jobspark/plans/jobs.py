@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobspark.functions import rules
 from jobspark.functions.frames import global_row_number
 from jobspark.operators import (
-    analytics, batches, cleaning, discovery, enrichment, feeds, groups, links, requests, state, validation,
+    analytics, batches, board, cleaning, discovery, enrichment, feeds, groups, history, links, requests, state, validation,
 )
 from jobspark.plans import postings as P
 from jobspark.session import checkpoint_root, scratch_path
@@ -245,6 +245,51 @@ def approx_distinct_postings_by_day(spark: SparkSession, root: str) -> DataFrame
     return analytics.approx_distinct_postings_by_day(feeds.raw_records(T.responses(spark, root)))
 
 
+def posting_salary_coverage(spark: SparkSession, root: str) -> DataFrame:
+    ok = P.validated_postings(T.responses(spark, root)).filter(F.col("reject_reason").isNull())
+    current = ok.select(*P.POSTING_KEY).distinct()
+    return analytics.posting_salary_coverage(current, T.pay(spark, root))
+
+
+def pay_by_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Only postings with a usable range go through the text work."""
+    ranges = analytics.yearly_dollar_ranges(T.pay(spark, root))
+    return analytics.pay_by_skill(P.current_postings(T.responses(spark, root), T.boards(spark, root), among=ranges))
+
+
+def posting_versions(spark: SparkSession, root: str) -> DataFrame:
+    return history.posting_versions(feeds.raw_records(T.responses(spark, root)))
+
+
+def detect_reposts(spark: SparkSession, root: str) -> DataFrame:
+    return history.detect_reposts(feeds.raw_records(T.responses(spark, root)))
+
+
+def complete_cut_short_runs(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the postings that later retries add to their runs, and return them.
+
+    They go to ``recovered`` under ``out_path``, in a folder for each run; what
+    boards and runs still lack goes to ``gaps``.
+    """
+    out_path = out_path or scratch_path(spark, "completed")
+    responses, late = T.responses(spark, root), T.backfill(spark, root)
+    found = history.recovered_postings(responses, late, AS_OF)
+    found.withColumn("run", F.col("run_id")).write.mode("overwrite").partitionBy("run").parquet(f"{out_path}/recovered")
+    history.crawl_gaps(responses.unionByName(late)).write.mode("overwrite").parquet(f"{out_path}/gaps")
+    return spark.read.parquet(f"{out_path}/recovered").select(*found.columns)
+
+
+def publish_job_board(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Publish the job board as a new version under ``out_path`` and return it."""
+    checkpoint_root(spark)
+    responses, boards = T.responses(spark, root), T.boards(spark, root)
+    validated = P.validated_postings(responses).select(*BATCH_COLUMNS)
+    marked = state.mark_for_state(validated, links.latest_link_verdicts(T.probes(spark, root))).checkpoint()
+    complete = state.complete_companies(marked, responses)
+    still_open = board.open_postings(P.current_postings(responses, boards), marked, complete)
+    return board.publish(board.job_board(still_open, groups.board_company_groups(boards)), out_path or scratch_path(spark, "board"))
+
+
 # ------------------------------------------------------------ requests
 
 def board_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -263,6 +308,10 @@ def board_job_counts(spark: SparkSession, root: str) -> DataFrame:
     return requests.board_job_counts(T.responses(spark, root))
 
 
+def company_board_health(spark: SparkSession, root: str) -> DataFrame:
+    return requests.company_board_health(T.boards(spark, root), T.responses(spark, root))
+
+
 # ------------------------------------------------------------------ links
 
 def classify_links(spark: SparkSession, root: str) -> DataFrame:
@@ -273,6 +322,10 @@ def audit_links(spark: SparkSession, root: str) -> DataFrame:
     return links.audit_links(T.probes(spark, root))
 
 
+def measure_false_dead_links(spark: SparkSession, root: str) -> DataFrame:
+    return links.measure_false_dead_links(T.probes(spark, root), feeds.raw_records(T.responses(spark, root)))
+
+
 def active_postings(spark: SparkSession, root: str) -> DataFrame:
     return links.active_postings(T.state(spark, root))
 

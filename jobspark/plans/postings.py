@@ -52,12 +52,13 @@ def latest_per_key(postings: DataFrame, key: list[str] | None = None) -> DataFra
     return latest.select(*key, "_row.*")
 
 
-def current_postings(responses: DataFrame, boards: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The latest clean, enriched version of every posting key.
+def current_postings(responses: DataFrame, boards: DataFrame, as_of: dt.datetime = AS_OF,
+                     among: DataFrame | None = None) -> DataFrame:
+    """The latest clean, enriched version of every posting key, or of those in ``among``, whose columns join it.
 
     Rows are reduced to one per key right after validation; every later step
     is row-wise, so the text and enrichment work runs once per posting key
     rather than once per listing.
     """
-    ok = validated_postings(responses, as_of).filter(F.col("reject_reason").isNull())
-    return enrichment.enrich(_clean(latest_per_key(ok), boards), as_of)
+    latest = latest_per_key(validated_postings(responses, as_of).filter(F.col("reject_reason").isNull()))
+    return enrichment.enrich(_clean(latest if among is None else latest.join(among, POSTING_KEY), boards), as_of)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = [
     "crawl_runs", "ats_boards", "api_responses", "link_probes", "posting_state", "link_lists", "seed_lines",
+    "backfill_responses", "posting_pay",
 ]
 
 
@@ -54,3 +55,11 @@ def link_lists(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "seed_lines")
+
+
+def backfill(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "backfill_responses")
+
+
+def pay(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "posting_pay")
