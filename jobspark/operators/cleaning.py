@@ -78,7 +78,7 @@ def standardize_work_types(responses: DataFrame) -> DataFrame:
 
 def assemble_descriptions(responses: DataFrame) -> DataFrame:
     """The assembled HTML body of every Lever and SmartRecruiters record."""
-    parts = feeds.lever_records(responses).unionByName(feeds.smartrecruiters_records(responses))
+    parts = feeds.listing_records(responses, ["lever", "smartrecruiters"])
     return parts.select(*_KEYS, "description_html")
 
 

@@ -3,9 +3,11 @@
 Each landed response is parsed once into a VARIANT (``try_parse_json``); the
 job array is exploded with its position and every field is read with
 ``try_variant_get`` so numbers, strings, objects and nulls are told apart the
-way the vendors' loose JSON needs. Copies of one response (same
-``response_id``) are removed before parsing, so a re-landed page never
-doubles its postings.
+way the vendors' loose JSON needs. One scan serves all vendors: each row's
+source decides how its fields are read. A response that landed twice gives
+the same records twice; those are removed by ``response_id`` and position
+after the fields have been read, so no shuffle carries response bodies, nor
+any field that a job doesn't use.
 
 ``*_records`` functions return the raw fields as well as the standardised
 ones; the public feed functions select the published columns from them.
@@ -13,7 +15,8 @@ ones; the public feed functions select the published columns from them.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,23 +49,18 @@ RECORD_COLUMNS = [
 ]
 
 
-def landed_responses(responses: DataFrame) -> DataFrame:
-    """Successful listing and detail responses, one row per response_id.
+class Feed(NamedTuple):
+    """How to read one vendor's listing: its array of jobs, which of them count, and their fields."""
 
-    Copies of a response are whole identical rows, so ``distinct`` removes
-    them with a hash aggregate (combined map-side) instead of the sort that a
-    ``first()``-based deduplication of long bodies would need.
-    """
-    return responses.filter(F.col("kind").isin("listing", "detail") & (F.col("status") == 200)).distinct()
+    jobs: Column
+    fields: dict[str, Column]
+    keep: Column | None = None
 
 
-def landed(responses: DataFrame, source_type: str, kind: str = "listing") -> DataFrame:
-    """Successful responses of one vendor and kind, one row per response_id, parsed."""
-    return (
-        landed_responses(responses)
-        .filter((F.col("source_type") == source_type) & (F.col("kind") == kind))
-        .withColumn("doc", F.try_parse_json("body"))
-    )
+def landed(responses: DataFrame, source_types: list[str], kind: str = "listing") -> DataFrame:
+    """Successful responses of some vendors and one kind, parsed; those that landed twice come twice."""
+    wanted = (F.col("status") == 200) & F.col("source_type").isin(source_types) & (F.col("kind") == kind)
+    return responses.filter(wanted).withColumn("doc", F.try_parse_json("body"))
 
 
 def json_root(body: Column, doc: Column) -> Column:
@@ -93,26 +91,38 @@ def _safe_text(c: Column) -> Column:
     return F.coalesce(strip(c), F.lit(""))
 
 
-def _common(df: DataFrame, source: str) -> list[Column]:
-    return [
-        "response_id", "record_pos", "run_id", F.lit(source).alias("source"), "company_slug",
-        "page_offset", "fetched_at",
-    ]
+def _once(records: DataFrame, pos: str = "record_pos") -> DataFrame:
+    """One copy of each record of responses that landed more than once."""
+    return records.dropDuplicates(["response_id", pos])
+
+
+COMMON_COLUMNS = ["response_id", "record_pos", "run_id", "source", "company_slug", "page_offset", "fetched_at"]
+
+
+def _fields(fields: dict[str, Column]) -> dict[str, Column]:
+    absent = {"raw_employment": F.lit(None).cast("string"), "raw_workplace": F.lit(None).cast("string"),
+              "is_remote_flag": F.lit(False)}
+    return absent | fields
 
 
-def _records(df: DataFrame, source: str, **fields: Column) -> DataFrame:
-    defaults = {
-        "raw_employment": F.lit(None).cast("string"),
-        "raw_workplace": F.lit(None).cast("string"),
-        "is_remote_flag": F.lit(False),
-    }
-    defaults.update(fields)
-    cols = [defaults[c].alias(c) for c in RECORD_COLUMNS[7:]]
-    return df.select(*_common(df, source), *cols)
+def listing_records(responses: DataFrame, source_types: list[str]) -> DataFrame:
+    """Records of the vendors whose listings hold whole postings, from one scan."""
+    feeds = {source: LISTING_FEEDS[source]() for source in source_types}
 
+    def by_source(choose: Callable[[Feed], Column]) -> Column:
+        *others, last = feeds.items()
+        out = None
+        for source, feed in others:
+            out = (F if out is None else out).when(F.col("source_type") == source, choose(feed))
+        return choose(last[1]) if out is None else out.otherwise(choose(last[1]))
 
-def greenhouse_records(responses: DataFrame) -> DataFrame:
-    df = _explode(landed(responses, "greenhouse"), vget("doc", "$.jobs", "array<variant>"))
+    df = _explode(landed(responses, source_types), by_source(lambda feed: feed.jobs))
+    df = df.filter(by_source(lambda feed: F.lit(True) if feed.keep is None else feed.keep))
+    return _once(df.withColumn("source", F.col("source_type")).select(
+        *COMMON_COLUMNS, *[by_source(lambda feed: _fields(feed.fields)[c]).alias(c) for c in RECORD_COLUMNS[7:]]))
+
+
+def greenhouse_feed() -> Feed:
     loc_type = vtype("job", "$.location")
     location = (
         F.when(loc_type.startswith("OBJECT"), _text_or("job", "$.location.name"))
@@ -124,8 +134,7 @@ def greenhouse_records(responses: DataFrame) -> DataFrame:
         lambda n: non_empty(n),
     )
     raw_date = vget("job", "$.updated_at")
-    return _records(
-        df, "greenhouse",
+    return Feed(vget("doc", "$.jobs", "array<variant>"), dict(
         source_job_id=_text_or("job", "$.id"),
         title=_safe_text(vget("job", "$.title")),
         department=F.try_element_at(dept_names, F.lit(1)),
@@ -136,7 +145,7 @@ def greenhouse_records(responses: DataFrame) -> DataFrame:
         apply_url=_text_or("job", "$.absolute_url"),
         posted_at=iso_to_ntz(raw_date),
         raw_date=raw_date,
-    )
+    ))
 
 
 def lever_description(job: str = "job") -> Column:
@@ -164,15 +173,12 @@ def lever_description(job: str = "job") -> Column:
     )
 
 
-def lever_records(responses: DataFrame) -> DataFrame:
-    r = landed(responses, "lever")
-    r = r.filter(json_root(F.col("body"), F.col("doc")) == "array")
-    df = _explode(r, vget("doc", "$", "array<variant>"))
+def lever_feed() -> Feed:
+    is_array = json_root(F.col("body"), F.col("doc")) == "array"
     commitment = vget("job", "$.categories.commitment")
     workplace = vget("job", "$.workplaceType")
     raw_date = vget("job", "$.createdAt")
-    return _records(
-        df, "lever",
+    return Feed(F.when(is_array, vget("doc", "$", "array<variant>")), dict(
         source_job_id=_text_or("job", "$.id"),
         title=_safe_text(vget("job", "$.text")),
         department=F.nullif(vget("job", "$.categories.team"), F.lit("")),
@@ -185,18 +191,15 @@ def lever_records(responses: DataFrame) -> DataFrame:
         raw_date=raw_date,
         raw_employment=commitment,
         raw_workplace=workplace,
-    )
+    ))
 
 
-def ashby_records(responses: DataFrame) -> DataFrame:
-    df = _explode(landed(responses, "ashby"), vget("doc", "$.jobs", "array<variant>"))
-    df = df.filter(vtruthy("job", "$.isListed", when_absent=True))
+def ashby_feed() -> Feed:
     workplace = vget("job", "$.workplaceType")
     remote_flag = is_json_true("job", "$.isRemote")
     employment = vget("job", "$.employmentType")
     raw_date = vget("job", "$.publishedAt")
-    return _records(
-        df, "ashby",
+    return Feed(vget("doc", "$.jobs", "array<variant>"), keep=vtruthy("job", "$.isListed", when_absent=True), fields=dict(
         source_job_id=_text_or("job", "$.id"),
         title=_safe_text(vget("job", "$.title")),
         department=or_else(vget("job", "$.department"), F.nullif(vget("job", "$.team"), F.lit(""))),
@@ -210,7 +213,7 @@ def ashby_records(responses: DataFrame) -> DataFrame:
         raw_employment=employment,
         raw_workplace=workplace,
         is_remote_flag=remote_flag,
-    )
+    ))
 
 
 SMARTRECRUITERS_SECTIONS = ["jobDescription", "qualifications", "additionalInformation", "companyDescription"]
@@ -231,9 +234,7 @@ def smartrecruiters_description(job: str = "job") -> Column:
     return F.concat(*parts)
 
 
-def smartrecruiters_records(responses: DataFrame) -> DataFrame:
-    df = _explode(landed(responses, "smartrecruiters"), vget("doc", "$.content", "array<variant>"))
-    df = df.filter(vtruthy("job", "$.id", when_absent=False))
+def smartrecruiters_feed() -> Feed:
     loc_parts = F.filter(
         F.array(*[strip(vget("job", f"$.location.{k}")) for k in ("city", "region", "country")]),
         lambda p: non_empty(p),
@@ -244,8 +245,7 @@ def smartrecruiters_records(responses: DataFrame) -> DataFrame:
     job_id = vget("job", "$.id")
     ref = vget("job", "$.ref")
     raw_date = vget("job", "$.releasedDate")
-    return _records(
-        df, "smartrecruiters",
+    return Feed(vget("doc", "$.content", "array<variant>"), keep=vtruthy("job", "$.id", when_absent=False), fields=dict(
         source_job_id=job_id,
         title=_safe_text(vget("job", "$.name")),
         department=F.nullif(vget("job", "$.department.label"), F.lit("")),
@@ -261,14 +261,19 @@ def smartrecruiters_records(responses: DataFrame) -> DataFrame:
         raw_date=raw_date,
         raw_employment=employment,
         is_remote_flag=remote_flag,
-    )
+    ))
+
+
+LISTING_FEEDS = {
+    "greenhouse": greenhouse_feed, "lever": lever_feed, "ashby": ashby_feed, "smartrecruiters": smartrecruiters_feed,
+}
 
 
 def _workday_stubs(responses: DataFrame) -> DataFrame:
-    r = landed(responses, "workday").withColumn("total", vget("doc", "$.total", "int"))
+    r = landed(responses, ["workday"]).withColumn("total", vget("doc", "$.total", "int"))
     df = _explode(r, vget("doc", "$.jobPostings", "array<variant>"), pos="stub_pos", elem="stub")
     path = vget("stub", "$.externalPath")
-    return df.filter(non_empty(path)).select(
+    return _once(df.filter(non_empty(path)).select(
         "response_id", "run_id", "company_slug", "page_offset", "stub_pos", "total", "url", "fetched_at",
         _safe_text(vget("stub", "$.title")).alias("title"),
         path.alias("external_path"),
@@ -276,7 +281,7 @@ def _workday_stubs(responses: DataFrame) -> DataFrame:
         vget("stub", "$.bulletFields[0]").alias("bullet_id"),
         vget("stub", "$.title").alias("raw_title"),
         vget("stub", "$.locationsText").alias("raw_locations_text"),
-    )
+    ), "stub_pos")
 
 
 def workday_listings(responses: DataFrame) -> DataFrame:
@@ -321,17 +326,26 @@ def workday_stubs_with_urls(responses: DataFrame) -> DataFrame:
 
 def workday_details(responses: DataFrame, order: Column | None = None) -> DataFrame:
     """Landed detail documents: the latest usable one per run, board and URL, by ``order`` or else by response_id."""
-    d = responses.filter(
-        (F.col("source_type") == "workday") & (F.col("kind") == "detail") & (F.col("status") == 200)
-    )
-    usable = (json_root(F.col("body"), F.try_parse_json("body")) == "object") & ~empty_object(F.col("body"))
-    d = d.filter(usable).groupBy("run_id", "company_slug", "url").agg(F.max_by("body", F.col("response_id") if order is None else order).alias("body"))
-    d = d.withColumn("doc", F.try_parse_json("body"))
+    details = landed(responses, ["workday"], "detail")
+    usable = (json_root(F.col("body"), F.col("doc")) == "object") & ~empty_object(F.col("body"))
     info_type = vtype("doc", "$.jobPostingInfo")
     record = F.when(
         info_type.startswith("OBJECT") & (info_type != "OBJECT<>"), F.try_variant_get("doc", "$.jobPostingInfo", "variant")
     ).otherwise(F.col("doc"))
-    return d.select("run_id", "company_slug", F.col("url").alias("detail_url"), F.col("doc"), record.alias("rec"))
+    families = F.coalesce(
+        F.when(vtruthy("doc", "$.jobFamilyGroup", False), vget("doc", "$.jobFamilyGroup", "array<variant>")),
+        F.when(vtruthy("rec", "$.jobFamilyGroup", False), vget("rec", "$.jobFamilyGroup", "array<variant>")),
+    )
+    fields = F.struct(
+        vget("rec", "$.jobReqId").alias("req_id"), vget("rec", "$.title").alias("detail_title"),
+        vget("rec", "$.location").alias("detail_location"), vget("rec", "$.timeType").alias("time_type"),
+        vget("rec", "$.postedOn").alias("posted_on"), _text_or("rec", "$.jobDescription").alias("description"),
+        F.try_variant_get(F.try_element_at(families, F.lit(1)), "$", "string").alias("family"),
+    )
+    latest = F.max_by(fields, F.col("response_id") if order is None else order).alias("detail")
+    return details.filter(usable).withColumn("rec", record).groupBy(
+        "run_id", "company_slug", F.col("url").alias("detail_url")).agg(latest).select(
+        "run_id", "company_slug", "detail_url", "detail.*")
 
 
 def workday_records(responses: DataFrame, earlier: DataFrame | None = None, order: Column | None = None) -> DataFrame:
@@ -348,32 +362,22 @@ def workday_records(responses: DataFrame, earlier: DataFrame | None = None, orde
         stubs = stubs.unionByName(workday_stubs_with_urls(earlier).join(details.select(*key), key, "left_semi"))
         details = workday_details(earlier.unionByName(responses), order)
     df = stubs.join(details, key, "inner")
-    req_id = vget("rec", "$.jobReqId")
     last_segment = F.substring_index(F.col("external_path"), "/", -1)
-    families = F.coalesce(
-        F.when(vtruthy("doc", "$.jobFamilyGroup", False), vget("doc", "$.jobFamilyGroup", "array<variant>")),
-        F.when(vtruthy("rec", "$.jobFamilyGroup", False), vget("rec", "$.jobFamilyGroup", "array<variant>")),
-    )
-    department = F.try_variant_get(F.try_element_at(families, F.lit(1)), "$", "string")
-    time_type = vget("rec", "$.timeType")
-    raw_date = vget("rec", "$.postedOn")
-    title = or_else(vget("rec", "$.title"), F.col("raw_title"))
-    location = or_else(vget("rec", "$.location"), F.col("raw_locations_text"))
-    df = df.withColumnRenamed("stub_pos", "record_pos")
-    return _records(
-        df, "workday",
-        source_job_id=F.coalesce(or_else(req_id, F.lit(None)), F.col("bullet_id"), last_segment),
-        title=_safe_text(title),
-        department=department,
-        location=_safe_text(location),
+    fields = dict(
+        source_job_id=F.coalesce(or_else("req_id", F.lit(None)), F.col("bullet_id"), last_segment),
+        title=_safe_text(or_else("detail_title", F.col("raw_title"))),
+        department=F.col("family"),
+        location=_safe_text(or_else("detail_location", F.col("raw_locations_text"))),
         remote_type=F.lit("unknown"),
-        employment_type=employment_from(time_type, full_part_only=True),
-        description_html=_text_or("rec", "$.jobDescription"),
+        employment_type=employment_from(F.col("time_type"), full_part_only=True),
+        description_html=F.col("description"),
         apply_url=workday_apply_url(F.col("base_url"), F.col("external_path")),
-        posted_at=F.when(~F.coalesce(raw_date.startswith("Posted"), F.lit(False)), iso_to_ntz(raw_date)),
-        raw_date=raw_date,
-        raw_employment=time_type,
+        posted_at=F.when(~F.coalesce(F.col("posted_on").startswith("Posted"), F.lit(False)), iso_to_ntz("posted_on")),
+        raw_date=F.col("posted_on"),
+        raw_employment=F.col("time_type"),
     )
+    df = df.withColumnRenamed("stub_pos", "record_pos").withColumn("source", F.lit("workday"))
+    return df.select(*COMMON_COLUMNS, *[_fields(fields)[c].alias(c) for c in RECORD_COLUMNS[7:]])
 
 
 def raw_records(responses: DataFrame, earlier: DataFrame | None = None, order: Column | None = None) -> DataFrame:
@@ -382,14 +386,7 @@ def raw_records(responses: DataFrame, earlier: DataFrame | None = None, order: C
     ``earlier`` holds Workday responses that landed before, and ``order``
     decides between several details of a posting (see ``workday_records``).
     """
-    parts = [
-        greenhouse_records(responses),
-        lever_records(responses),
-        ashby_records(responses),
-        smartrecruiters_records(responses),
-        workday_records(responses, earlier, order),
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return listing_records(responses, list(LISTING_FEEDS)).unionByName(workday_records(responses, earlier, order))
 
 
 FEED_COLUMNS = [
@@ -403,22 +400,22 @@ def _feed(records: DataFrame) -> DataFrame:
 
 def greenhouse_postings(responses: DataFrame) -> DataFrame:
     """Greenhouse boards: one raw posting per jobs[] entry."""
-    return _feed(greenhouse_records(responses))
+    return _feed(listing_records(responses, ["greenhouse"]))
 
 
 def lever_postings(responses: DataFrame) -> DataFrame:
     """Lever boards: one raw posting per entry of the top-level array."""
-    return _feed(lever_records(responses))
+    return _feed(listing_records(responses, ["lever"]))
 
 
 def ashby_postings(responses: DataFrame) -> DataFrame:
     """Ashby boards: one raw posting per listed jobs[] entry."""
-    return _feed(ashby_records(responses))
+    return _feed(listing_records(responses, ["ashby"]))
 
 
 def smartrecruiters_postings(responses: DataFrame) -> DataFrame:
     """SmartRecruiters pages: one raw posting per content[] entry with an id."""
-    return _feed(smartrecruiters_records(responses))
+    return _feed(listing_records(responses, ["smartrecruiters"]))
 
 
 def workday_postings(responses: DataFrame) -> DataFrame:
@@ -442,7 +439,7 @@ def all_postings(responses: DataFrame) -> DataFrame:
 
 def bad_responses(responses: DataFrame) -> DataFrame:
     """Listing and detail responses that yield no postings, each with one reason."""
-    r = responses.filter(F.col("kind").isin("listing", "detail")).distinct()
+    r = responses.filter(F.col("kind").isin("listing", "detail"))
     ok = F.col("status") == 200
     r = r.withColumn("doc", F.when(ok, F.try_parse_json("body")))
     r = r.withColumn("root", json_root(F.col("body"), F.col("doc")))
@@ -468,7 +465,7 @@ def bad_responses(responses: DataFrame) -> DataFrame:
     )
     return r.select(
         "response_id", "run_id", "source_type", "company_slug", "kind", "status", reason.alias("reason")
-    ).filter(F.col("reason").isNotNull())
+    ).filter(F.col("reason").isNotNull()).distinct()
 
 
 # What greenhouse_postings returns, as DuckDB SQL over the responses table.

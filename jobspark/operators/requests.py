@@ -69,11 +69,16 @@ def board_requests(boards: DataFrame) -> DataFrame:
 
 
 def _listing_pages(responses: DataFrame) -> DataFrame:
+    """Readable listing pages of the vendors that page, with the numbers they state; no copies."""
     pages = responses.filter(
         F.col("source_type").isin("workday", "smartrecruiters") & (F.col("kind") == "listing")
         & (F.col("status") == 200)
+    )
+    return pages.withColumn("doc", F.try_parse_json("body")).filter(F.col("doc").isNotNull()).select(
+        "response_id", "run_id", "source_type", "company_slug", "url", "page_offset",
+        vget("doc", "$.total", "bigint").alias("total"), vget("doc", "$.totalFound", "bigint").alias("total_found"),
+        F.coalesce(F.size(vget("doc", "$.content", "array<variant>")), F.lit(0)).alias("listed"),
     ).distinct()
-    return pages.withColumn("doc", F.try_parse_json("body")).filter(F.col("doc").isNotNull())
 
 
 def next_page_requests(responses: DataFrame) -> DataFrame:
@@ -83,11 +88,9 @@ def next_page_requests(responses: DataFrame) -> DataFrame:
     st = F.col("source_type")
     wd_next = offset + rules.WORKDAY_PAGE_SIZE
     sr_next = offset + rules.SMARTRECRUITERS_PAGE_SIZE
-    total = vget("doc", "$.total", "bigint")
-    content = F.coalesce(F.size(vget("doc", "$.content", "array<variant>")), F.lit(0))
     nxt = (
-        F.when((st == "workday") & (wd_next < total), wd_next)
-        .when((st == "smartrecruiters") & (content >= rules.SMARTRECRUITERS_PAGE_SIZE), sr_next)
+        F.when((st == "workday") & (wd_next < F.col("total")), wd_next)
+        .when((st == "smartrecruiters") & (F.col("listed") >= rules.SMARTRECRUITERS_PAGE_SIZE), sr_next)
     )
     url = F.when(st == "workday", F.col("url")).otherwise(smartrecruiters_page_url(F.col("company_slug"), F.col("next_offset")))
     wanted = (
@@ -146,9 +149,7 @@ def board_job_counts(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isNull() | (F.col("status") != 200)).alias("failed_pages"),
     )
     ok = _listing_pages(responses)
-    declared_value = F.when(F.col("source_type") == "workday", vget("doc", "$.total", "bigint")).otherwise(
-        vget("doc", "$.totalFound", "bigint")
-    )
+    declared_value = F.when(F.col("source_type") == "workday", F.col("total")).otherwise(F.col("total_found"))
     declared = ok.groupBy(*board).agg(
         F.min_by(declared_value, F.struct(F.coalesce(F.col("page_offset"), F.lit(0)), F.col("response_id"))).alias(
             "declared_total"
