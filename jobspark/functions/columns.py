@@ -8,6 +8,7 @@ no HTML entity decoder.
 from __future__ import annotations
 
 import html
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -74,12 +75,12 @@ def is_json_true(v: str | Column, path: str) -> Column:
     return (vtype(v, path) == "BOOLEAN") & F.coalesce(vget(v, path, "boolean"), F.lit(False))
 
 
-# ISO 8601 date or date-time in extended or basic form, any separator between
-# date and time, optional fraction and optional offset (dropped, not applied).
+# ISO 8601 date or week date, alone or with a time, fraction and offset. Each of date and
+# time is written with all of its separators or with none.
 _ISO = (
-    r"^(\d{4})-?(\d{2})-?(\d{2})"
-    r"(?:.(\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,]\d+)?)?)?)?"
-    r"(?:Z|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:[.,]\d+)?)?)?)?$"
+    r"^(\d{4})(-?)(?:(\d{2})\2(\d{2})|W(\d{2})(?:\2([1-7]))?)"
+    r"(?:[T ](\d{2})(?:(:?)(\d{2})(?:\8(\d{2})(?:[.,]\d+)?)?)?"
+    r"(?:Z|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:[.,]\d+)?)?)?)?)?$"
 )
 
 
@@ -90,17 +91,18 @@ def iso_to_ntz(c: str | Column) -> Column:
     date, empty text or anything else gives null.
     """
     c = col_or(c)
-    ok = c.rlike(_ISO)
 
     def part(i: int, default: str) -> Column:
-        g = F.regexp_extract(c, _ISO, i)
-        return F.when(g == "", F.lit(default)).otherwise(g)
+        return or_else(F.regexp_extract(c, _ISO, i), F.lit(default))
 
-    text = F.concat(
-        part(1, "0000"), F.lit("-"), part(2, "01"), F.lit("-"), part(3, "01"), F.lit(" "),
-        part(4, "00"), F.lit(":"), part(5, "00"), F.lit(":"), part(6, "00"),
-    )
-    return F.when(ok, text.try_cast("timestamp_ntz"))
+    year, week = part(1, "0000"), F.regexp_extract(c, _ISO, 5)
+    # The first week of a year is the one with January 4th.
+    fourth = F.concat(year, F.lit("-01-04")).try_cast("date")
+    day = F.date_add(fourth, 7 * week.try_cast("int") - 8 + part(6, "1").cast("int") - F.weekday(fourth))
+    of_week = F.when(F.extract(F.lit("YEAROFWEEK"), day) == year.cast("int"), day.cast("string"))
+    date = F.when(week == "", F.concat_ws("-", year, part(3, "01"), part(4, "01"))).otherwise(of_week)
+    text = F.concat(date, F.lit(" "), F.concat_ws(":", part(7, "00"), part(9, "00"), part(10, "00")))
+    return F.when(c.rlike(_ISO), text.try_cast("timestamp_ntz"))
 
 
 def epoch_ms_to_ntz(c: str | Column) -> Column:
@@ -180,6 +182,7 @@ def utc_date(ts: str | Column) -> Column:
 
 
 _QUANTIFIERS = "?*{"
+_GROUPS = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|[()|]")
 _META = set("()[]|.^$+?*{}")
 
 
@@ -189,8 +192,13 @@ def required_literal(pattern: str) -> str:
     Reads the pattern's leading run of plain characters (after a word
     boundary), stopping at the first group, class or quantified character, so
     ``contains`` on it is a safe, cheap test before the regular expression.
+    A pattern with alternatives outside all groups has none.
     """
-    p = pattern
+    p, depth = pattern, 0
+    for mark in _GROUPS.findall(p):
+        depth += (mark == "(") - (mark == ")")
+        if mark == "|" and not depth:
+            return ""
     if p.startswith(r"\b"):
         p = p[2:]
     out, i = [], 0

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from jobspark.functions.columns import html_to_text, iso_to_ntz, title_case
+from jobspark.functions.columns import html_to_text, iso_to_ntz, required_literal, title_case
 from jobspark.operators import enrichment, validation
 
 AS_OF = dt.datetime(2026, 6, 1)
@@ -54,6 +54,9 @@ def test_first_failing_rule_wins(spark):
     ("2026-05-02", dt.datetime(2026, 5, 2)),
     ("2026-05-02T10:11:12.999Z", dt.datetime(2026, 5, 2, 10, 11, 12)),
     ("20260102", dt.datetime(2026, 1, 2)),
+    ("2026-W23-1", dt.datetime(2026, 6, 1)), ("2026W232T0405", dt.datetime(2026, 6, 2, 4, 5)), ("2020-W53-7", dt.datetime(2021, 1, 3)),
+    ("2026-W01", dt.datetime(2025, 12, 29)), ("2025-W53-1", None), ("2026-W00-1", None), ("20260620 123456-0400", dt.datetime(2026, 6, 20, 12, 34, 56)),
+    ("2026-0620", None), ("202606-20", None), ("1776041200001", None), ("2026-06-20x12:00", None), ("2026-06-20T12:3456", None),
     ("2026", None), ("2026-02-30", None), ("", None), ("soon", None), ("Posted 3 Days Ago", None),
 ])
 def test_iso_dates(spark, text, expected):
@@ -158,3 +161,9 @@ def test_missing_metadata_flag(spark):
     r = enrichment.score_quality(df, AS_OF).first()
     assert r["quality_flags"] == ["short_description", "missing_metadata"]
     assert r["quality_score"] == 100 - 20 - 10 - 10 - 5
+
+
+@pytest.mark.parametrize("pattern, literal", [
+    (r"\bfoo|bar\b", ""), (r"foo(a|b)", "foo"), (r"foo[|]x", "foo"), (r"foo\|b", "foo|b"), (r"(a)|foo", ""), (r"C\+\+", "c++")])
+def test_required_literal_is_in_every_match(pattern, literal):
+    assert required_literal(pattern) == literal
