@@ -13,7 +13,6 @@ right one (Gustavson), for many texts side by side.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
