@@ -21,7 +21,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobspark.functions import rules
 from jobspark.functions.columns import (
     employment_from,
     epoch_ms_to_ntz,

@@ -6,7 +6,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from jobspark.operators import history
 
