@@ -15,10 +15,6 @@ from jobspark.functions import rules
 from jobspark.functions.columns import non_empty
 
 
-def _probes(probes: DataFrame) -> DataFrame:
-    return probes.distinct()
-
-
 def cautious_verdict() -> Column:
     head, get = F.col("head_status"), F.col("get_status")
     return (
@@ -33,17 +29,14 @@ def cautious_verdict() -> Column:
 
 def classify_links(probes: DataFrame) -> DataFrame:
     """Cautious verdict per probe: alive, dead or unknown."""
-    return _probes(probes).select("probe_id", "run_id", "url", cautious_verdict().alias("verdict"))
+    return probes.select("probe_id", "run_id", "url", cautious_verdict().alias("verdict")).distinct()
 
 
 def latest_link_verdicts(probes: DataFrame) -> DataFrame:
-    """One cautious verdict per run and URL, from the latest probe of it."""
-    v = classify_links(probes.filter(F.col("url").isNotNull())).join(
-        _probes(probes).select("probe_id", "probed_at"), "probe_id"
-    )
-    order = F.struct("probed_at", "probe_id")
-    return v.groupBy("run_id", "url").agg(
-        F.max_by(F.struct("verdict", "probe_id"), order).alias("_v")
+    """One cautious verdict per run and URL, from the latest probe of it; page texts are never shuffled."""
+    verdict = F.struct(cautious_verdict().alias("verdict"), "probe_id")
+    return probes.filter(F.col("url").isNotNull()).groupBy("run_id", "url").agg(
+        F.max_by(verdict, F.struct("probed_at", "probe_id")).alias("_v")
     ).select("run_id", "url", "_v.verdict", "_v.probe_id")
 
 
@@ -98,9 +91,9 @@ def strict_verdict() -> Column:
 
 def audit_links(probes: DataFrame) -> DataFrame:
     """Strict verdict with a reason per probe."""
-    return _probes(probes).select("probe_id", "run_id", "url", strict_verdict().alias("_v")).select(
+    return probes.select("probe_id", "run_id", "url", strict_verdict().alias("_v")).select(
         "probe_id", "run_id", "url", "_v.status", "_v.reason"
-    )
+    ).distinct()
 
 
 def measure_false_dead_links(probes: DataFrame, records: DataFrame) -> DataFrame:
@@ -141,7 +134,7 @@ def audit_active_links(state: DataFrame, probes: DataFrame, runs: DataFrame) ->
     broadcast; probes are reduced to the latest one per URL before the join.
     """
     audit_runs = runs.filter(F.col("job") == "audit").select("run_id").distinct()
-    p = _probes(probes).join(F.broadcast(audit_runs), "run_id", "left_semi")
+    p = probes.join(F.broadcast(audit_runs), "run_id", "left_semi")
     judged = p.select("url", "probed_at", "probe_id", strict_verdict().alias("_v"))
     latest = judged.groupBy("url").agg(
         F.max_by(F.col("_v"), F.struct("probed_at", "probe_id")).alias("_v")

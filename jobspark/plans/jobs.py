@@ -362,17 +362,20 @@ def deactivate_postings(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- batches
 
-def _marked(spark: SparkSession, root: str) -> DataFrame:
-    """Valid postings of every run with their link verdict, written once to the checkpoint folder.
+def _marked(spark: SparkSession, root: str, run_ids: list[int] | None = None) -> DataFrame:
+    """Valid postings of the given runs (default: all) with their link verdict, written once to the checkpoint folder.
 
     The stored-table jobs read them in many branches (run choice, upserts,
     dead flags, sweeps, totals); materialising them once keeps JSON parsing,
-    validation and the verdict join from running once per branch.
+    validation and the verdict join from running once per branch. Runs are
+    picked in the scans, so other runs' responses are never parsed.
     """
     checkpoint_root(spark)
-    validated = P.validated_postings(T.responses(spark, root))
-    verdicts = links.latest_link_verdicts(T.probes(spark, root))
-    return state.mark_for_state(validated, verdicts).checkpoint()
+    responses, probes = T.responses(spark, root), T.probes(spark, root)
+    if run_ids is not None:
+        responses, probes = (t.filter(F.col("run_id").isin(run_ids)) for t in (responses, probes))
+    validated = P.validated_postings(responses).select(*state.MARKED_COLUMNS)
+    return state.mark_for_state(validated, links.latest_link_verdicts(probes)).checkpoint()
 
 
 def _metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -463,30 +466,42 @@ def export_postings_jsonl(spark: SparkSession, root: str, out_path: str | None =
 
 # ------------------------------------------------------------------ state
 
-def first_run(spark: SparkSession, root: str, marked: DataFrame | None = None) -> int:
-    """The first crawl run with valid postings that applying the markers in order would apply."""
+def _first_marked(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
+    """The first crawl run with valid postings that applying the markers in order would apply, with those postings.
+
+    Runs are tried in marker order, a growing number at a time, so the job
+    reads little more than the run it needs. -1 if there is none.
+    """
     plan = state.run_plan(T.runs(spark, root), T.state(spark, root))
-    marked = _marked(spark, root) if marked is None else marked
-    with_postings = marked.select("run_id").distinct()
-    row = plan.join(with_postings, "run_id", "left_semi").orderBy("seq").select("run_id").first()
-    return int(row["run_id"]) if row else -1
+    waiting = [r["run_id"] for r in plan.orderBy("seq").select("run_id").collect()]
+    tried = 1
+    while waiting:
+        some, waiting = waiting[:tried], waiting[tried:]
+        marked = _marked(spark, root, some)
+        listed = {r["run_id"] for r in marked.select("run_id").distinct().collect()}
+        found = next((run for run in some if run in listed), None)
+        if found is not None:
+            return found, marked.filter(F.col("run_id") == found)
+        tried *= 4
+    return -1, _marked(spark, root, [-1])
 
 
-def _single_run(spark: SparkSession, root: str, run_id: int | None = None, max_rows: int | None = None):
-    marked = _marked(spark, root)
-    run_id = first_run(spark, root, marked) if run_id is None else run_id
-    r = T.responses(spark, root)
-    complete = state.complete_companies(marked, r, max_rows)
-    return run_id, marked, complete
+def _single_run(spark: SparkSession, root: str, run_id: int | None = None):
+    """The run's id and its marked postings."""
+    return _first_marked(spark, root) if run_id is None else (run_id, _marked(spark, root, [run_id]))
+
+
+def _complete(spark: SparkSession, root: str, run_id: int, marked: DataFrame, max_rows: int | None = None) -> DataFrame:
+    return state.complete_companies(marked, T.responses(spark, root).filter(F.col("run_id") == run_id), max_rows)
 
 
 def upsert_postings(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    run_id, marked, _ = _single_run(spark, root, run_id)
+    run_id, marked = _single_run(spark, root, run_id)
     return state.upsert_postings(T.state(spark, root), marked, run_id)
 
 
 def expire_dead_postings(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    run_id, marked, _ = _single_run(spark, root, run_id)
+    run_id, marked = _single_run(spark, root, run_id)
     return state.expire_dead_postings(T.state(spark, root), marked, run_id)
 
 
@@ -495,12 +510,14 @@ BATCH_ROWS = 500
 
 
 def sweep_stale_postings(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    run_id, marked, complete = _single_run(spark, root, run_id, BATCH_ROWS)
+    run_id, marked = _single_run(spark, root, run_id)
+    complete = _complete(spark, root, run_id, marked, BATCH_ROWS)
     return state.sweep_stale_postings(T.state(spark, root), marked, complete, run_id)
 
 
 def _apply_one(spark: SparkSession, root: str, run_id: int | None = None, max_rows: int | None = None):
-    run_id, marked, complete = _single_run(spark, root, run_id, max_rows)
+    run_id, marked = _single_run(spark, root, run_id)
+    complete = _complete(spark, root, run_id, marked, max_rows)
     st = T.state(spark, root)
     plan = state.run_plan(T.runs(spark, root), st, run_id=run_id)
     return run_id, marked, state.apply_runs(st, marked, complete, plan)
