@@ -1,7 +1,9 @@
 """Near-equal shards by size: sampled splitters, exact range totals, subdivided ranges.
 
 A size-weighted sample of record keys gives quantile boundaries, which cut
-the table into many ranges of about equal bytes. The exact bytes of each
+the table into many ranges. Half of a record's weight is its share of the
+bytes and half its share of the rows, so neither long texts nor very many
+empty ones can overfill a range. The exact bytes of each
 range then say where its records lie on the line of all bytes, and a range
 that crosses a shard boundary, or holds more than its share, is subdivided
 at the record where the boundary falls.
@@ -32,6 +34,17 @@ def _range_of(key: Column, splitters: list[str]) -> Column:
         .otherwise(pos))
 
 
+def range_splitters(rows: DataFrame, total: int, number_of_rows: int, ranges: int) -> list[str]:
+    """Sorted keys that cut ``rows`` (key, size, text_crc32) into at most ``ranges`` ranges of like bytes and rows."""
+    weight = (F.col("size") + total / max(number_of_rows, 1)) / 2
+    # The chance of a draw follows the record's weight; its randomness is a hash, so a lost task draws the same again.
+    draw = F.pmod(F.xxhash64("key", "text_crc32"), F.lit(1 << 30)) / float(1 << 30)
+    drawn = rows.where(draw * total < weight * ranges * SAMPLES_PER_RANGE).select("key")
+    cuts = drawn.select("key", F.ntile(ranges).over(Window.orderBy("key")).alias("part"))
+    firsts = cuts.groupBy("part").agg(F.min("key").alias("key")).orderBy("key").collect()
+    return sorted({r["key"] for r in firsts[1:]})
+
+
 def shard_by_bytes(docs: DataFrame, shards: int = 8, ranges: int = RANGES) -> DataFrame:
     """Assign every row of ``docs`` (doc_id, text) to one of ``shards`` shards of near-equal bytes.
 
@@ -49,13 +62,9 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, ranges: int = RANGES) -> Da
         "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.concat(F.lpad(F.hex(F.xxhash64(text)), 16, "0"), number).alias("key")))
 
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    # The chance of a draw follows the record's size; its randomness is a hash, so a lost task draws the same again.
-    draw = F.pmod(F.xxhash64("key", "text_crc32"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = rows.where(draw * total < F.col("size") * ranges * SAMPLES_PER_RANGE).select("key")
-    cuts = drawn.select("key", F.ntile(ranges).over(Window.orderBy("key")).alias("part"))
-    splitters = [r["key"] for r in cuts.groupBy("part").agg(F.min("key").alias("key")).orderBy("key").collect()][1:]
-    placed = stored(rows.withColumn("range", _range_of(F.col("key"), sorted(set(splitters)))))
+    total, number_of_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    splitters = range_splitters(rows, total, number_of_rows, ranges)
+    placed = stored(rows.withColumn("range", _range_of(F.col("key"), splitters)))
 
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = placed.groupBy("range").agg(F.sum("size").alias("bytes"))

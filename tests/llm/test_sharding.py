@@ -1,6 +1,8 @@
 import zlib
+from bisect import bisect_right
+from collections import Counter
 
-from jobspark.llm.sharding import shard_by_bytes
+from jobspark.llm.sharding import range_splitters, shard_by_bytes
 
 
 def test_shards_are_near_equal_and_gapless(documents, prose):
@@ -28,3 +30,11 @@ def test_equal_texts_stay_together_where_they_fit(documents, prose):
 def test_small_tables(documents):
     assert shard_by_bytes(documents([])).count() == 0
     assert [(r["slot"], r["size"]) for r in shard_by_bytes(documents([(1, None)])).collect()] == [(0, 1)]
+
+
+def test_many_tiny_records_do_not_share_one_range(spark):
+    """A third of the rows hold next to none of the bytes and lie side by side, yet no range gets many of them."""
+    rows = [(f"a{i:06d}", 1, 0) for i in range(3000)] + [(f"b{i:06d}", 5000, i) for i in range(6000)]
+    cuts = range_splitters(spark.createDataFrame(rows, "key string, size long, text_crc32 long"), 30_003_000, 9000, 32)
+    held = Counter(bisect_right(cuts, key) for key, _, _ in rows)
+    assert max(held.values()) < 900
