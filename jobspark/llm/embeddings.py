op5_embedding_near_dedup: send fewer copies of each vector

Symptom: With five times the vectors the job shuffled nine times as much: 34 and 307 MB.
Evidence: Each vector goes to about half of all chunks it can reach, and their number grows with the table: 997834 rows were sent for 51282 vectors.
Fix: Double the chunks to 4000 vectors, and compare them 500 at a time, so the table of cosines is half as large as before. A chunk's raw vectors are released once it is built.
Effect: at 0.6 GB of input CPU 390 -> 346 s, shuffle 0.91 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 68 MB; at 6 GB of input CPU 7284 -> 5436 s, shuffle 46.10 -> 31.49 GB, spill 28.43 -> 4.98 GB, read 2.31 -> 2.31 GB, longest task 130 -> 94 s, peak JVM execution memory of a task 1208 -> 872 MB; with hot keys, at 0.6 GB of input CPU 352 -> 356 s, shuffle 0.57 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -25,8 +25,11 @@ from jobspark.llm.common import components, join_labels, saved, stored
 
 MIN_COSINE = 0.9
 #: Vectors in a chunk, on average, and the most pivots; a cell of more than one chunk is split.
-CHUNK = 2000
+#: Every vector is sent to about half of all chunks it can reach, so larger ones mean fewer copies.
+CHUNK = 4000
 MAX_PIVOTS = 256
+#: Vectors that are compared with a chunk at a time, which bounds the table of their cosines.
+SLICE = 500
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -83,7 +86,7 @@ class _Chunk:
     """The vectors of one chunk, and what has been found about them so far."""
 
     def __init__(self, rows: pd.DataFrame, least: float):
-        self.least, self.rows, self.units = least, rows, _unit(rows["embedding"])
+        self.least, self.rows, self.units = least, rows[["node", "copies"]], _unit(rows["embedding"])
         self.labels, self.links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
 
     def _near(self, others: np.ndarray) -> np.ndarray:
@@ -93,21 +96,22 @@ class _Chunk:
         near[row, col] = np.einsum("ij,ij->i", others[row], self.units[col]) >= self.least
         return near
 
-    def meet(self, rows: pd.DataFrame | None = None) -> pd.DataFrame:
-        """Links of the visitors ``rows``, or of the chunk's own vectors: node, its links here, and a linked node."""
-        own = rows is None
-        rows = self.rows if own else rows
-        near = self._near(self.units if own else _unit(rows["embedding"]))
-        if own:
-            np.fill_diagonal(near, False)
+    def meet_itself(self) -> None:
+        """Link the chunk's own vectors."""
         copies = self.rows["copies"].to_numpy()
-        links, first = near @ copies, near.argmax(axis=1)
+        for start in range(0, len(self.units), SLICE):
+            near = self._near(self.units[start:start + SLICE])
+            near[np.arange(len(near)), np.arange(len(near)) + start] = False
+            self.links[start:start + SLICE] += near @ copies
+            who, whom = np.nonzero(near)
+            self.labels = join_labels(self.labels, who + start, whom)
+
+    def meet(self, rows: pd.DataFrame) -> pd.DataFrame:
+        """Links of the visitors ``rows``: node, its links here, and a linked node."""
+        near = self._near(_unit(rows["embedding"]))
+        links, first = near @ self.rows["copies"].to_numpy(), near.argmax(axis=1)
         who, whom = np.nonzero(near)
         self.labels = join_labels(self.labels, first[who], whom)
-        if own:
-            self.links += links
-            self.labels = join_labels(self.labels, who, whom)
-            return rows[:0].assign(links=0, linked=0)[["node", "links", "linked"]]
         self.links += rows["copies"].to_numpy() @ near
         found = links > 0
         return pd.DataFrame({"node": rows["node"].to_numpy()[found], "links": links[found],
@@ -137,7 +141,8 @@ def near_vectors(embeddings: DataFrame, least: float = MIN_COSINE) -> DataFrame:
 
         def opened() -> _Chunk:
             made = _Chunk(pd.concat(gathered, ignore_index=True), least)
-            made.meet()
+            gathered.clear()
+            made.meet_itself()
             return made
 
         for batch in batches:
@@ -150,8 +155,8 @@ def near_vectors(embeddings: DataFrame, least: float = MIN_COSINE) -> DataFrame:
                     gathered.append(members)
                 if len(visitors := rows[rows["visitor"]]) and (chunk or gathered):
                     chunk = chunk or opened()
-                    for i in range(0, len(visitors), CHUNK):
-                        yield chunk.meet(visitors[i:i + CHUNK])
+                    for i in range(0, len(visitors), SLICE):
+                        yield chunk.meet(visitors[i:i + SLICE])
         if chunk or gathered:
             yield (chunk or opened()).result()
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from jobspark.llm import embeddings
@@ -33,3 +34,21 @@ def test_matches_brute_force(spark, monkeypatch, chunk):
 
 def test_empty_table(spark):
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_a_chunk_links_its_vectors_across_slices(monkeypatch):
+    monkeypatch.setattr(embeddings, "SLICE", 7)
+    r = np.random.default_rng(3)
+    base = r.normal(size=(12, 8))
+    rows = [(i, (base[i % 12] + 0.25 * r.normal(size=8)).tolist()) for i in range(80)]
+    chunk = embeddings._Chunk(pd.DataFrame(rows, columns=["node", "embedding"]).assign(copies=1), 0.9)
+    chunk.meet_itself()
+    got = {x.node: (x.links, x.linked, x.linked == x.node) for x in chunk.result().itertuples()}
+    assert got == {node: found for node, found in plain(rows).items() if found[0]}
+
+
+def test_a_few_thousand_vectors_are_not_copied(spark):
+    r = np.random.default_rng(5)
+    rows = [(i, 1, v) for i, v in enumerate(r.normal(size=(4000, 4)).tolist())]
+    vectors = spark.createDataFrame(rows, "node long, copies long, embedding array<double>")
+    assert embeddings._deal(vectors, 0.45).count() == 4000
